@@ -174,3 +174,173 @@ STATION_DENSITY_SQL = (
 
 # Zone envelope of every region name with usable geometry.
 ZONE_BOUNDS_SQL = "WITH " + REGION_EDGES_CTE + "," + _zone_bounds("true", "100000.0") + "\nSELECT name, xmin, ymin, xmax, ymax FROM zb\n"
+
+_POWER_POINTS = """
+ppts AS (
+  SELECT osm_type || ':' || id AS pkey, osm_type, id, lon, lat, total_power_kw, per_plug_kw FROM power
+  WHERE lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)
+)"""
+
+
+def _hexbin(points: str, weight: str | None) -> str:
+    """SELECT text binning ``points`` into the 18-across hexagon lattice over their extent."""
+    total = f", CAST(sum({weight}) AS BIGINT) AS total" if weight else ""
+    return f"""
+ext0 AS (SELECT min(lon) AS x0, max(lon) AS x1, min(lat) AS y0, max(lat) AS y1 FROM {points}),
+ext1 AS (
+  SELECT CASE WHEN x0 = x1 THEN x0 - CASE WHEN x0 = 0 THEN 0.1 ELSE abs(x0) * 0.1 END ELSE x0 END AS x0,
+         CASE WHEN x0 = x1 THEN x1 + CASE WHEN x0 = 0 THEN 0.1 ELSE abs(x0) * 0.1 END ELSE x1 END AS x1,
+         CASE WHEN y0 = y1 THEN y0 - CASE WHEN y0 = 0 THEN 0.1 ELSE abs(y0) * 0.1 END ELSE y0 END AS ymin,
+         CASE WHEN y0 = y1 THEN y1 + CASE WHEN y0 = 0 THEN 0.1 ELSE abs(y0) * 0.1 END ELSE y1 END AS ymax
+  FROM ext0
+),
+ext AS (
+  SELECT x0 - (x1 - x0) * 1e-9 AS xmin, x1 + (x1 - x0) * 1e-9 AS xmax, ymin, ymax,
+         ((x1 + (x1 - x0) * 1e-9) - (x0 - (x1 - x0) * 1e-9)) / 18.0 AS sx, (ymax - ymin) / 10.0 AS sy
+  FROM ext1
+),
+uv AS (SELECT p.*, e.*, (p.lon - e.xmin) / e.sx AS u, (p.lat - e.ymin) / e.sy AS v FROM {points} p, ext e),
+cand AS (
+  SELECT *, round_even(u, 0) AS ax, round_even(v, 0) AS ay, floor(u) + 0.5 AS bx, floor(v) + 0.5 AS bv FROM uv
+),
+hexes AS (
+  SELECT *,
+    CAST(CASE WHEN (u - ax) * (u - ax) + 3 * (v - ay) * (v - ay) < (u - bx) * (u - bx) + 3 * (v - bv) * (v - bv)
+              THEN 2 * ax ELSE 2 * bx END AS INTEGER) AS hx,
+    CAST(CASE WHEN (u - ax) * (u - ax) + 3 * (v - ay) * (v - ay) < (u - bx) * (u - bx) + 3 * (v - bv) * (v - bv)
+              THEN 2 * ay ELSE 2 * bv END AS INTEGER) AS hy
+  FROM cand
+)
+SELECT hx, hy, xmin + hx * sx / 2 AS center_lon, ymin + hy * sy / 2 AS center_lat, count(*) AS n{total}
+FROM hexes GROUP BY hx, hy, xmin, ymin, sx, sy
+"""
+
+
+def _power_cte() -> str:
+    from chargeatlas.plans.power import STATIONS_SQL_CTE
+    return STATIONS_SQL_CTE
+
+
+_FINITE_POWER = """
+fpts AS (SELECT * FROM ppts WHERE total_power_kw IS NOT NULL)"""
+
+# Installed kW of focus-zone stations summed per hexagon over their own extent.
+POWER_HEXBIN_SQL = (
+    "WITH " + _power_cte() + "," + REGION_EDGES_CTE + "," + _POWER_POINTS + "," + _FINITE_POWER + ","
+    + _points_inside("fpts", _FOCUS) + "," + _points_near("fpts", _FOCUS, "100000.0") + ","
+    + "zpts AS (SELECT * FROM fpts WHERE pkey IN (SELECT pkey FROM inside UNION SELECT pkey FROM near)),"
+    + _hexbin("zpts", "total_power_kw")
+)
+
+# Installed kW per hexagon over every located station with known power, no zone filter.
+HEXBIN_ALL_STATIONS_SQL = "WITH " + _power_cte() + "," + _POWER_POINTS + "," + _FINITE_POWER + "," + _hexbin("fpts", "total_power_kw")
+
+# Station counts per hexagon of the focus zone, whatever their power.
+HEXBIN_STATION_COUNTS_SQL = (
+    "WITH " + LOCATED_STATIONS_CTE + "," + REGION_EDGES_CTE + "," + _STATION_POINTS + ","
+    + _points_inside("spts", _FOCUS) + "," + _points_near("spts", _FOCUS, "100000.0") + ","
+    + "zpts AS (SELECT * FROM spts WHERE pkey IN (SELECT pkey FROM inside UNION SELECT pkey FROM near)),"
+    + _hexbin("zpts", None)
+)
+
+# Every located station paired with each region whose zone holds it, with the inside flag.
+ZONE_MEMBERSHIP_SQL = (
+    "WITH " + LOCATED_STATIONS_CTE + "," + REGION_EDGES_CTE + "," + _STATION_POINTS + ","
+    + _points_inside("spts", "true") + "," + _points_near("spts", "true", "100000.0")
+    + """
+, pairs AS (SELECT pkey, name FROM inside UNION SELECT pkey, name FROM near)
+SELECT s.osm_type, s.id, p.name, EXISTS (SELECT 1 FROM inside i WHERE i.pkey = p.pkey AND i.name = p.name) AS inside
+FROM pairs p JOIN spts s ON s.pkey = p.pkey
+"""
+)
+
+# Stations, stations with power and installed kW strictly inside every region.
+STATIONS_PER_REGION_SQL = (
+    "WITH " + _power_cte() + "," + REGION_EDGES_CTE + "," + _POWER_POINTS + ","
+    + _points_inside("ppts", "true")
+    + """
+SELECT i.name, count(*) AS n_stations, count(p.total_power_kw) AS n_with_power,
+       CAST(COALESCE(sum(p.total_power_kw), 0) AS BIGINT) AS sum_kw
+FROM inside i JOIN ppts p ON p.pkey = i.pkey GROUP BY i.name
+"""
+)
+
+_PLACE_POINTS = """
+plpts AS (
+  SELECT CAST(place_id AS VARCHAR) AS pkey, place_id, name AS place_name, place_type, lon, lat FROM places
+  WHERE lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)
+)"""
+
+# Places inside the focus zone.
+PLACES_IN_ZONE_SQL = (
+    "WITH " + REGION_EDGES_CTE + "," + _PLACE_POINTS + ","
+    + _points_inside("plpts", _FOCUS) + "," + _points_near("plpts", _FOCUS, "100000.0")
+    + """
+SELECT place_id, place_name AS name, lon, lat FROM plpts
+WHERE pkey IN (SELECT pkey FROM inside UNION SELECT pkey FROM near)
+"""
+)
+
+# Every place paired with each region that strictly contains it.
+PLACES_IN_REGIONS_SQL = (
+    "WITH " + REGION_EDGES_CTE + "," + _PLACE_POINTS + "," + _points_inside("plpts", "true")
+    + """
+SELECT p.place_id, i.name, p.place_type FROM inside i JOIN plpts p ON p.pkey = i.pkey
+"""
+)
+
+# Installed power on the focus zone's density grid.
+GRID_POWER_SUM_SQL = (
+    "WITH " + _power_cte() + "," + REGION_EDGES_CTE + ","
+    + _POWER_POINTS.replace("ppts AS", "spts AS") + ","
+    + _points_inside("spts", _FOCUS) + "," + _points_near("spts", _FOCUS, "100000.0") + ","
+    + _zone_bounds(_FOCUS_PLAIN, "100000.0") + "," + _ZONE_GRID
+    + "\nSELECT ix, iy," + _CELL_CENTERS + """, count(*) AS n, count(total_power_kw) AS n_with_power,
+       CAST(COALESCE(sum(total_power_kw), 0) AS BIGINT) AS sum_kw
+FROM cells GROUP BY ix, iy, xmin, xmax, ymin, ymax, wx, wy
+"""
+)
+
+# The zone density grid of every region name.
+DENSITY_ALL_REGIONS_SQL = (
+    "WITH " + LOCATED_STATIONS_CTE + "," + REGION_EDGES_CTE + "," + _STATION_POINTS + ","
+    + _points_inside("spts", "true") + "," + _points_near("spts", "true", "100000.0") + ","
+    + _zone_bounds("true", "100000.0")
+    + """,
+zone AS (
+  SELECT s.*, z.name AS region FROM spts s JOIN (SELECT pkey, name FROM inside UNION SELECT pkey, name FROM near) z
+  ON s.pkey = z.pkey
+),
+g AS (
+  SELECT z.*, b.xmin, b.ymin, b.xmax, b.ymax, (b.xmax - b.xmin) / 14.0 AS wx, (b.ymax - b.ymin) / 14.0 AS wy
+  FROM zone z JOIN zb b ON b.name = z.region
+  WHERE z.lon >= b.xmin AND z.lon <= b.xmax AND z.lat >= b.ymin AND z.lat <= b.ymax
+),
+g0 AS (SELECT *, CAST(floor((lon - xmin) / wx) AS INTEGER) AS i0, CAST(floor((lat - ymin) / wy) AS INTEGER) AS j0 FROM g),
+cells AS (
+  SELECT *,
+    least(greatest(CASE WHEN lon < xmin + i0 * wx THEN i0 - 1 WHEN lon >= xmin + (i0 + 1) * wx THEN i0 + 1 ELSE i0 END, 0), 13) AS ix,
+    least(greatest(CASE WHEN lat < ymin + j0 * wy THEN j0 - 1 WHEN lat >= ymin + (j0 + 1) * wy THEN j0 + 1 ELSE j0 END, 0), 13) AS iy
+  FROM g0
+)
+SELECT region AS name, ix, iy,""" + _CELL_CENTERS + """, count(*) AS n
+FROM cells GROUP BY region, ix, iy, xmin, xmax, ymin, ymax, wx, wy
+"""
+)
+
+# Zone station counts and power at growing buffer distances around the focus.
+ZONE_COUNTS_BY_DISTANCE_SQL = (
+    "WITH " + _power_cte() + "," + REGION_EDGES_CTE + "," + _POWER_POINTS + ","
+    + _points_inside("ppts", _FOCUS) + "," + _points_near("ppts", _FOCUS, "200000.0")
+    + """,
+ds AS (SELECT unnest([0, 25000, 50000, 100000, 200000]) AS distance),
+member AS (
+  SELECT d.distance, p.pkey, p.total_power_kw FROM ds d, ppts p
+  WHERE p.pkey IN (SELECT pkey FROM inside)
+     OR EXISTS (SELECT 1 FROM dist x WHERE x.pkey = p.pkey AND x.edge_distance < d.distance)
+)
+SELECT CAST(d.distance AS BIGINT) AS distance, count(m.pkey) AS n, count(m.total_power_kw) AS n_with_power,
+       CAST(COALESCE(sum(m.total_power_kw), 0) AS BIGINT) AS sum_kw
+FROM ds d LEFT JOIN member m ON m.distance = d.distance GROUP BY d.distance
+"""
+)

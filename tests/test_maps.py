@@ -22,3 +22,21 @@ def test_zone_bounds(spark):
     from chargeatlas.plans.regions import zone_bounds
     d = sf_dir("odd")
     assert_same(zone_bounds(spark, d), d, Q.ZONE_BOUNDS_SQL)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [
+    ("power_hexbin", Q.POWER_HEXBIN_SQL),
+    ("hexbin_all_stations", Q.HEXBIN_ALL_STATIONS_SQL),
+    ("hexbin_station_counts", Q.HEXBIN_STATION_COUNTS_SQL),
+    ("zone_membership", Q.ZONE_MEMBERSHIP_SQL),
+    ("stations_per_region", Q.STATIONS_PER_REGION_SQL),
+    ("places_in_zone", Q.PLACES_IN_ZONE_SQL),
+    ("places_in_regions", Q.PLACES_IN_REGIONS_SQL),
+    ("grid_power_sum", Q.GRID_POWER_SUM_SQL),
+    ("density_all_regions", Q.DENSITY_ALL_REGIONS_SQL),
+    ("zone_counts_by_distance", Q.ZONE_COUNTS_BY_DISTANCE_SQL),
+])
+def test_map_jobs_match_brute_force(spark, sf, name, sql):
+    d = sf_dir(sf)
+    assert_same(getattr(M, name)(spark, d), d, sql)
