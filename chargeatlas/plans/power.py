@@ -22,7 +22,7 @@ stations AS (
   FROM poi_extract WHERE amenity = 'charging_station'
 ),
 parsed AS (
-  SELECT *, CASE WHEN json_valid(tags) AND json_type(tags) = 'OBJECT' THEN tags END AS j
+  SELECT *, CASE WHEN json_valid(tags) THEN CASE WHEN json_type(tags) = 'OBJECT' THEN tags END END AS j
   FROM stations
 ),
 tag_keys AS (SELECT DISTINCT unnest(json_keys(j)) AS key FROM parsed WHERE j IS NOT NULL),
