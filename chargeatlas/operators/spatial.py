@@ -120,7 +120,8 @@ def build_edge_index(regions: DataFrame, distance: float, tile: float | None = N
     """
     tile = tile or choose_tile(distance)
     d = float(distance)
-    e = region_edges(regions)
+    # The edge table feeds three branches below; materialise it once.
+    e = region_edges(regions).checkpoint(eager=True)
     e = e.withColumns(
         {
             "ex0": F.least("mx1", "mx2"),
@@ -160,9 +161,12 @@ def build_edge_index(regions: DataFrame, distance: float, tile: float | None = N
             near_struct.alias("near"),
         )
         entries = ray.unionByName(near)
+    # The per-tile flags are CPU-bound lambdas over short arrays: spread the tiles over all
+    # cores rather than the few partitions their small byte size would get.
+    parallelism = regions.sparkSession.sparkContext.defaultParallelism
     grouped = entries.groupBy("name", "tx", "ty").agg(
         F.collect_list("ray").alias("ray_edges"), F.collect_list("near").alias("near_edges")
-    )
+    ).repartition(parallelism)
     dd = F.lit(d)
     bounds = e.groupBy("name").agg(
         lon_from_x(mercator_x(F.first("west")) - dd).alias("zone_xmin"),
@@ -287,7 +291,8 @@ def _meets_box_sql(e: str = "e") -> str:
 
 def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0, lon: str = "lon",
                   lat: str = "lat", tile: float | None = None, keep: str = "zone",
-                  parallelism: int | None = None, keep_bounds: bool = False) -> DataFrame:
+                  parallelism: int | None = None, keep_bounds: bool = False,
+                  index: DataFrame | None = None) -> DataFrame:
     """Point-region pairs: every input column plus ``region`` (the region name) and ``inside``.
 
     ``regions`` is a dissolved region table ``(name, parts)``.  ``keep='zone'`` returns pairs
@@ -297,6 +302,8 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
     Mercator distance to the region's nearest edge when that is below ``distance`` (else null).
     Points must be located (non-null, non-NaN coordinates).  ``keep_bounds`` adds the
     region's zone envelope ``zone_xmin, zone_ymin, zone_xmax, zone_ymax`` to each pair.
+    ``index`` passes an index already built by :func:`prepared_index` for the same regions,
+    distance and tile.
 
     The predicate is CPU-bound while point rows are narrow, so points are first spread
     round-robin over ``parallelism`` partitions (default: the cluster's default parallelism);
@@ -304,7 +311,8 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
     """
     tile = tile or choose_tile(distance)
     zone = keep in ("zone", "distance") and distance > 0
-    index = prepared_index(build_edge_index(regions, distance if zone else 0.0, tile))
+    if index is None:
+        index = prepared_index(build_edge_index(regions, distance if zone else 0.0, tile))
     px, py = F.col(lon), F.col(lat)
     n = parallelism or points.sparkSession.sparkContext.defaultParallelism
     pts = points.repartition(n).withColumns({"_mx": mercator_x(px), "_my": mercator_y(py)}).withColumns(
@@ -352,3 +360,107 @@ def points_within(points: DataFrame, shapes: DataFrame, focus=None, **kw) -> Dat
 def points_in_zone(points: DataFrame, shapes: DataFrame, focus=None, distance: float = 100000.0, **kw) -> DataFrame:
     """Points inside the named region(s) or nearer than ``distance`` Mercator units to an edge."""
     return locate_points(points, regions_named(shapes, focus), distance, keep="zone", **kw)
+
+
+def _segseg_sql(distance: float) -> str:
+    """Edge ``_own`` meets or comes nearer than ``distance`` to some near-list edge ``e``.
+
+    Both are ``{x1, y1, dx, dy, l2}`` segments.  Segments cross when each one's end points lie
+    strictly on opposite sides of the other; otherwise their distance is the smallest
+    end-point-to-segment distance (zero when they touch).
+    """
+    def orient(ax, ay, bx, by, cx, cy):
+        return f"(({bx}) - ({ax})) * (({cy}) - ({ay})) - (({by}) - ({ay})) * (({cx}) - ({ax}))"
+
+    px1, py1, px2, py2 = "_own.x1", "_own.y1", "(_own.x1 + _own.dx)", "(_own.y1 + _own.dy)"
+    qx1, qy1, qx2, qy2 = "e.x1", "e.y1", "(e.x1 + e.dx)", "(e.y1 + e.dy)"
+    cross = (
+        f"(({orient(px1, py1, px2, py2, qx1, qy1)}) * ({orient(px1, py1, px2, py2, qx2, qy2)}) < 0"
+        f" AND ({orient(qx1, qy1, qx2, qy2, px1, py1)}) * ({orient(qx1, qy1, qx2, qy2, px2, py2)}) < 0)"
+    )
+    d2 = (
+        f"least({_seg_dist2_sql(px1, py1)}, {_seg_dist2_sql(px2, py2)},"
+        f" {_seg_dist2_sql(qx1, qy1, '_own')}, {_seg_dist2_sql(qx2, qy2, '_own')})"
+    )
+    limit = f"{float(distance) ** 2!r}D"
+    return f"exists(near_edges, e -> {cross} OR {d2} < {limit} OR {d2} = 0D)"
+
+
+def region_vertices_points(regions: DataFrame) -> DataFrame:
+    """Every vertex of dissolved regions as a point row ``(vname, lon, lat)``."""
+    parts = regions.select(F.col("name").alias("vname"), F.explode("parts").alias("rings"))
+    rings = parts.select("vname", F.explode("rings").alias("pts"))
+    return rings.select("vname", F.explode("pts").alias("p")).select("vname", F.col("p.x").alias("lon"), F.col("p.y").alias("lat")).distinct()
+
+
+def reach_pairs(sources: DataFrame, targets: DataFrame, distance: float, tile: float | None = None) -> DataFrame:
+    """Pairs ``(source, target)`` of dissolved regions where the source reaches into the target's zone.
+
+    A source reaches a target when one of its vertices is inside the target or within
+    ``distance`` of its edges (a zone join of the vertices), or one of its edges crosses or
+    comes within ``distance`` of a target edge (tested only for pairs the vertices did not
+    already link, through the tile index).  Distances are Web Mercator units; self pairs are
+    left out.
+    """
+    tile = tile or choose_tile(distance)
+    d = max(float(distance), 1e-9)
+    verts = region_vertices_points(sources)
+    index = prepared_index(build_edge_index(targets, d, tile))
+    by_vertex = (
+        locate_points(verts, targets, d, tile=tile, keep="zone", index=index)
+        .select(F.col("vname").alias("source"), F.col("region").alias("target"))
+        .filter(F.col("source") != F.col("target"))
+        .distinct()
+    )
+    index = index.withColumnRenamed("name", "target")
+    e = region_edges(sources).select(
+        F.col("name").alias("source"),
+        F.col("mx1").alias("_ex1"), F.col("my1").alias("_ey1"), F.col("mx2").alias("_ex2"), F.col("my2").alias("_ey2"),
+        F.struct(
+            F.col("mx1").alias("x1"), F.col("my1").alias("y1"),
+            (F.col("mx2") - F.col("mx1")).alias("dx"), (F.col("my2") - F.col("my1")).alias("dy"),
+            ((F.col("mx2") - F.col("mx1")) ** 2 + (F.col("my2") - F.col("my1")) ** 2).alias("l2"),
+        ).alias("_own"),
+    )
+    e = e.select(
+        "*",
+        F.explode(F.sequence(_tile_of(F.least("_ex1", "_ex2") - F.lit(_EPS), tile),
+                             _tile_of(F.greatest("_ex1", "_ex2") + F.lit(_EPS), tile))).alias("tx"),
+    ).select(
+        "*",
+        F.explode(F.sequence(_tile_of(F.least("_ey1", "_ey2") - F.lit(_EPS), tile),
+                             _tile_of(F.greatest("_ey1", "_ey2") + F.lit(_EPS), tile))).alias("ty"),
+    )
+    by_vertex = by_vertex.checkpoint(eager=True)
+    # Only pairs the vertices left unlinked need the segment test.  The candidates are
+    # materialised first: the test reads only join-side columns, so the optimizer would
+    # otherwise evaluate it below the anti-join, for every pair.
+    open_pairs = (
+        e.join(index.select("target", "tx", "ty", "near_edges"), ["tx", "ty"])
+        .filter(F.col("source") != F.col("target"))
+        .join(by_vertex, ["source", "target"], "left_anti")
+        .checkpoint(eager=True)
+    )
+    by_edge = open_pairs.filter(F.expr(_segseg_sql(d))).select("source", "target").distinct()
+    return by_vertex.unionByName(by_edge).distinct()
+
+
+def connected_groups(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Connected components by iterative min-label propagation: ``(name, group_id)``.
+
+    ``nodes`` has ``name``; ``links`` has ``a, b`` (either direction).  Each round every node
+    takes the smallest label among itself and its neighbours; the labels are checkpointed each
+    round to cut the lineage, and the loop ends when no label changes.  ``group_id`` is the
+    smallest name of the component (binary order).
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = both.checkpoint(eager=True)
+    labels = nodes.select("name", F.col("name").alias("label")).distinct().checkpoint(eager=True)
+    for _ in range(max_rounds):
+        offers = both.join(labels.withColumnRenamed("name", "b"), "b").select(F.col("a").alias("name"), "label")
+        new = labels.unionByName(offers).groupBy("name").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        changed = new.join(labels.withColumnRenamed("label", "old"), "name").filter(F.col("label") != F.col("old"))
+        labels = new
+        if changed.isEmpty():
+            break
+    return labels.select("name", F.col("label").alias("group_id"))

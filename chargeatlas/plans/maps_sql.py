@@ -344,3 +344,39 @@ SELECT CAST(d.distance AS BIGINT) AS distance, count(m.pkey) AS n, count(m.total
 FROM ds d LEFT JOIN member m ON m.distance = d.distance GROUP BY d.distance
 """
 )
+
+# Usable features with part and vertex counts (rings closed).
+PARSE_REGION_SHAPES_SQL = "WITH " + REGION_EDGES_CTE + """
+SELECT u.name, u.code, len(u.c) AS n_parts,
+       (SELECT count(*) FROM verts v WHERE v.name = u.name AND v.geometry = u.geometry) AS n_vertices
+FROM usable u
+"""
+
+# Features dissolved by exact name: feature, part and vertex counts.
+DISSOLVE_REGIONS_SQL = "WITH " + REGION_EDGES_CTE + """
+SELECT u.name, count(*) AS n_features, sum(len(u.c)) AS n_parts,
+       (SELECT count(*) FROM verts v WHERE v.name = u.name) AS n_vertices
+FROM usable u GROUP BY u.name
+"""
+
+# Every vertex of every usable feature in Web Mercator units.
+REGION_VERTICES_MERCATOR_SQL = "WITH " + REGION_EDGES_CTE + """,
+numbered AS (
+  SELECT name, geometry, dense_rank() OVER (PARTITION BY name ORDER BY geometry) - 1 AS feature FROM usable
+),
+pos AS (
+  SELECT c.name, n.feature, c.pi - 1 AS part, c.ri - 1 AS ring, unnest(range(0, len(c.ring))) AS seq, c.ring AS pts
+  FROM closed c JOIN numbered n ON n.name = c.name AND n.geometry = c.geometry
+)
+SELECT name, CAST(feature AS INTEGER) AS feature, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
+       CAST(seq AS INTEGER) AS seq,
+       6378137.0 * radians(pts[seq + 1][1]) AS x,
+       6378137.0 * ln(tan(pi() / 4 + radians(greatest(least(pts[seq + 1][2], 85.05112878), -85.05112878)) / 2)) AS y
+FROM pos
+"""
+
+# Distinct region names.
+REGION_NAMES_SQL = "SELECT DISTINCT name FROM region_shapes WHERE name IS NOT NULL ORDER BY name"
+
+# Features whose name contains 'drav', ignoring case.
+SEARCH_REGIONS_SQL = "SELECT name, code, geometry FROM region_shapes WHERE regexp_matches(name, 'drav', 'i')"
