@@ -120,18 +120,7 @@ def build_edge_index(regions: DataFrame, distance: float, tile: float | None = N
     """
     tile = tile or choose_tile(distance)
     d = float(distance)
-    # The edge table feeds three branches below; materialise it once.
-    e = region_edges(regions).checkpoint(eager=True)
-    e = e.withColumns(
-        {
-            "ex0": F.least("mx1", "mx2"),
-            "ex1": F.greatest("mx1", "mx2"),
-            "ey0": F.least("my1", "my2"),
-            "ey1": F.greatest("my1", "my2"),
-        }
-    )
-    # Westmost tile column of each region: rays from further west never start inside it.
-    e = e.withColumn("rx0", _tile_of(mercator_x(F.col("west")) - F.lit(_EPS), tile))
+    e = _edges_with_extent(regions, tile)
     ray_struct = F.struct("part", "ring", "x1", "y1", "x2", "y2")
     near_type = "struct<x1:double,y1:double,dx:double,dy:double,l2:double>"
     ray = e.select(
@@ -177,6 +166,36 @@ def build_edge_index(regions: DataFrame, distance: float, tile: float | None = N
     return _tile_flags(grouped, tile, d).join(bounds, "name")
 
 
+def _edges_with_extent(regions: DataFrame, tile: float) -> DataFrame:
+    e = region_edges(regions)
+    e = e.withColumns(
+        {
+            "ex0": F.least("mx1", "mx2"),
+            "ex1": F.greatest("mx1", "mx2"),
+            "ey0": F.least("my1", "my2"),
+            "ey1": F.greatest("my1", "my2"),
+        }
+    )
+    # Westmost tile column of each region: rays from further west never start inside it.
+    return e.withColumn("rx0", _tile_of(mercator_x(F.col("west")) - F.lit(_EPS), tile))
+
+
+def index_entry_count(regions: DataFrame, distance: float, tile: float | None = None) -> int:
+    """Edge entries the index of ``regions`` will hold, counted without building it."""
+    tile = tile or choose_tile(distance)
+    e = _edges_with_extent(regions, tile)
+    eps, grow = F.lit(_EPS), F.lit(float(distance) + _EPS)
+    rays = (_tile_of(F.col("ex1") + eps, tile) - F.col("rx0") + 1) * (
+        _tile_of(F.col("ey1") + eps, tile) - _tile_of(F.col("ey0") - eps, tile) + 1
+    )
+    near = (_tile_of(F.col("ex1") + grow, tile) - _tile_of(F.col("ex0") - grow, tile) + 1) * (
+        _tile_of(F.col("ey1") + grow, tile) - _tile_of(F.col("ey0") - grow, tile) + 1
+    )
+    total = rays + (near if distance and distance > 0 else F.lit(0))
+    row = e.agg(F.sum(total).alias("n")).first()
+    return int(row.n or 0)
+
+
 def _tile_flags(index: DataFrame, tile: float, distance: float) -> DataFrame:
     s = F.lit(tile)
     mx0, mx1 = F.col("tx") * s, (F.col("tx") + 1) * s
@@ -204,18 +223,22 @@ def _tile_flags(index: DataFrame, tile: float, distance: float) -> DataFrame:
 
 
 def index_entries(index: DataFrame) -> int:
-    """Total edge entries of an index (one small aggregate)."""
+    """Total edge entries of a built index (one small aggregate)."""
     row = index.agg(F.sum(F.size("ray_edges") + F.size("near_edges")).alias("n")).first()
     return int(row.n or 0)
 
 
-def prepared_index(index: DataFrame, limit: int = MAX_BROADCAST_EDGE_ENTRIES) -> DataFrame:
-    """Materialise the index once (reliable checkpoint) and mark it for broadcast if it is small.
+def prepare_index(regions: DataFrame, distance: float, tile: float | None = None,
+                  limit: int = MAX_BROADCAST_EDGE_ENTRIES) -> DataFrame:
+    """The tile index of ``regions``, materialised once and marked for broadcast when small.
 
-    The checkpoint cuts the lineage, so measuring the index and joining with it do not rebuild
-    it, and a lost executor re-reads it instead of re-parsing the boundaries.
+    The index is written as a reliable checkpoint (in ``spark.checkpoint.dir``): its size is
+    then measured from the stored rows, the jobs that use it plan against a plain scan, and a
+    lost executor re-reads it instead of re-parsing the boundaries.  Beyond ``limit`` edge
+    entries it is not broadcast and the join shuffles on the tile key.
     """
-    stable = index.checkpoint(eager=True)
+    tile = tile or choose_tile(distance)
+    stable = build_edge_index(regions, distance, tile).checkpoint(eager=True)
     return F.broadcast(stable) if index_entries(stable) <= limit else stable
 
 
@@ -302,7 +325,7 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
     Mercator distance to the region's nearest edge when that is below ``distance`` (else null).
     Points must be located (non-null, non-NaN coordinates).  ``keep_bounds`` adds the
     region's zone envelope ``zone_xmin, zone_ymin, zone_xmax, zone_ymax`` to each pair.
-    ``index`` passes an index already built by :func:`prepared_index` for the same regions,
+    ``index`` passes an index already prepared by :func:`prepare_index` for the same regions,
     distance and tile.
 
     The predicate is CPU-bound while point rows are narrow, so points are first spread
@@ -312,7 +335,7 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
     tile = tile or choose_tile(distance)
     zone = keep in ("zone", "distance") and distance > 0
     if index is None:
-        index = prepared_index(build_edge_index(regions, distance if zone else 0.0, tile))
+        index = prepare_index(regions, distance if zone else 0.0, tile)
     px, py = F.col(lon), F.col(lat)
     n = parallelism or points.sparkSession.sparkContext.defaultParallelism
     pts = points.repartition(n).withColumns({"_mx": mercator_x(px), "_my": mercator_y(py)}).withColumns(
@@ -405,7 +428,7 @@ def reach_pairs(sources: DataFrame, targets: DataFrame, distance: float, tile: f
     tile = tile or choose_tile(distance)
     d = max(float(distance), 1e-9)
     verts = region_vertices_points(sources)
-    index = prepared_index(build_edge_index(targets, d, tile))
+    index = prepare_index(targets, d, tile)
     by_vertex = (
         locate_points(verts, targets, d, tile=tile, keep="zone", index=index)
         .select(F.col("vname").alias("source"), F.col("region").alias("target"))
