@@ -93,17 +93,15 @@ def _per_plug_inline(tag_map: Column, keys: list[str]) -> Column:
 
 
 def _finish(tagged: DataFrame, per_plug: Column, tag_map: str) -> DataFrame:
-    cap = capacity(tag_map)
-    return tagged.select(
-        "osm_type",
-        "id",
-        "lon",
-        "lat",
-        cap.alias("capacity"),
-        per_plug.alias("per_plug_kw"),
-        total_power(cap, per_plug).alias("total_power_kw"),
-        "name",
-        "operator",
+    # Two projections: the total reuses the computed columns instead of re-reading the tags
+    # (the optimizer keeps them apart because both are referenced twice).
+    parsed = tagged.select(
+        "osm_type", "id", "lon", "lat", capacity(tag_map).alias("capacity"), per_plug.alias("per_plug_kw"),
+        "name", "operator",
+    )
+    return parsed.select(
+        "osm_type", "id", "lon", "lat", "capacity", "per_plug_kw",
+        total_power(F.col("capacity"), F.col("per_plug_kw")).alias("total_power_kw"), "name", "operator",
     )
 
 

@@ -42,10 +42,23 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
             )
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, name: str = "table") -> DataFrame:
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores (round-robin).
+
+    Large inputs already scan as many splits and are returned unchanged; a small table (one
+    file, one row group) would otherwise run its per-row work (tag parsing, spatial tests,
+    partial aggregation) in a single task.  Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, name: str = "table",
+                  spread: bool = True) -> DataFrame:
     """Scan Parquet at ``path`` with ``schema`` after checking the footer schema (metadata only)."""
     check_schema(spark.read.parquet(path).schema, schema, name)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    return spread_small(df) if spread else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
