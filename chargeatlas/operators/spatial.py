@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.geo import lat_from_y, lon_from_x, mercator_x, mercator_y
 from chargeatlas.operators.regions import dissolve_regions
 
-# Largest index, in edge entries, that is broadcast to every task (about 60 bytes each).
-MAX_BROADCAST_EDGE_ENTRIES = 4_000_000
+# Largest index, in edge entries, that is broadcast to every executor (about 60 bytes each,
+# so about 60 MB); a larger index is joined by shuffling both sides on the tile key.
+MAX_BROADCAST_EDGE_ENTRIES = 1_000_000
 # Tile side when no buffer distance sets the scale, in Mercator units.
 DEFAULT_TILE = 50_000.0
 # Slack on tile ranges so floating-point rounding can never drop an edge from a tile.
@@ -180,22 +181,6 @@ def _edges_with_extent(regions: DataFrame, tile: float) -> DataFrame:
     return e.withColumn("rx0", _tile_of(mercator_x(F.col("west")) - F.lit(_EPS), tile))
 
 
-def index_entry_count(regions: DataFrame, distance: float, tile: float | None = None) -> int:
-    """Edge entries the index of ``regions`` will hold, counted without building it."""
-    tile = tile or choose_tile(distance)
-    e = _edges_with_extent(regions, tile)
-    eps, grow = F.lit(_EPS), F.lit(float(distance) + _EPS)
-    rays = (_tile_of(F.col("ex1") + eps, tile) - F.col("rx0") + 1) * (
-        _tile_of(F.col("ey1") + eps, tile) - _tile_of(F.col("ey0") - eps, tile) + 1
-    )
-    near = (_tile_of(F.col("ex1") + grow, tile) - _tile_of(F.col("ex0") - grow, tile) + 1) * (
-        _tile_of(F.col("ey1") + grow, tile) - _tile_of(F.col("ey0") - grow, tile) + 1
-    )
-    total = rays + (near if distance and distance > 0 else F.lit(0))
-    row = e.agg(F.sum(total).alias("n")).first()
-    return int(row.n or 0)
-
-
 def _tile_flags(index: DataFrame, tile: float, distance: float) -> DataFrame:
     s = F.lit(tile)
     mx0, mx1 = F.col("tx") * s, (F.col("tx") + 1) * s

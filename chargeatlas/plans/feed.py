@@ -59,13 +59,14 @@ def load_element_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_element_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state table: one row per live element at its highest version.
 
-    Maintained as an upsert table by :mod:`chargeatlas.streaming.state`; the whole feed is one
-    batch here.
+    Maintained as an upsert table by :mod:`chargeatlas.streaming.state`: each run merges the
+    whole feed as the next batch, so rows added to the feed since the last run are taken in,
+    and rerunning on the same feed changes nothing (merging is by version).
     """
     from chargeatlas.streaming.state import ElementStateTable
 
     table = ElementStateTable(work_dir(spark, "merge_element_versions", tables_dir))
-    table.apply(spark, feed(spark, tables_dir), batch_id=0)
+    table.apply(spark, feed(spark, tables_dir), batch_id=table.next_batch(spark))
     return table.current(spark)
 
 

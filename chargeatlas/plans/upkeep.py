@@ -40,11 +40,12 @@ def upsert_station_power(spark: SparkSession, tables_dir: str, root: str | None
     """Merge the feed into the station power table window by window and return the table.
 
     Each window is an upsert: changed stations are replaced or deleted, and stations whose
-    eligible output keys changed are recomputed.  Rerunning skips windows already applied.
+    eligible output keys changed are recomputed.  Windows are applied as the table's next
+    batches, so a rerun merges rows it has seen (changing nothing) and takes in new ones.
     """
     table = StationPowerTable(root or work_dir(spark, "upsert_station_power", tables_dir))
-    for i, batch in enumerate(feed_batches(feed(spark, tables_dir))):
-        table.apply(spark, batch, i)
+    for batch in feed_batches(feed(spark, tables_dir)):
+        table.apply(spark, batch, table.next_batch(spark))
     return table.power(spark)
 
 
