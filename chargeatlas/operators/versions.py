@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.tags import tags_json_or_null, tags_without
+from chargeatlas.functions.time import utc_instant
 
 ELEMENT_KEY = ["element_type", "id"]
 VERSION_KEY = ["element_type", "id", "version"]
@@ -36,10 +37,11 @@ def distinct_versions(feed: DataFrame) -> DataFrame:
 
 
 def _upto(feed: DataFrame, at_most=None, before=None) -> DataFrame:
+    """Rows up to a UTC moment (``ts <= at_most``) or before one (``ts < before``)."""
     if at_most is not None:
-        feed = feed.filter(F.col("ts") <= F.lit(at_most).cast("timestamp"))
+        feed = feed.filter(F.col("ts") <= utc_instant(at_most))
     if before is not None:
-        feed = feed.filter(F.col("ts") < F.lit(before).cast("timestamp"))
+        feed = feed.filter(F.col("ts") < utc_instant(before))
     return feed
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeatlas.functions.time import utc_date
 from chargeatlas.operators import quality as Qy
 from chargeatlas.operators import versions as V
 from chargeatlas.operators.power import station_power_from_maps
@@ -21,11 +22,11 @@ from chargeatlas.sources.sinks import write_pois, write_table
 from chargeatlas.sources.tables import read_declared, read_osm_elements, table_path
 
 CHARGING_STATION = "charging_station"
-# Moment of the default historical station table.
-DEFAULT_AS_OF = dt.datetime(2023, 1, 1)
-# Moments compared by the default change report.
-DEFAULT_CHANGE_FROM = dt.datetime(2024, 1, 1)
-DEFAULT_CHANGE_TO = dt.datetime(2025, 1, 1)
+# Moment of the default historical station table (UTC).
+DEFAULT_AS_OF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+# Moments compared by the default change report (UTC).
+DEFAULT_CHANGE_FROM = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+DEFAULT_CHANGE_TO = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 # Months covered by the growth curve: January 2015 to December 2026.
 FIRST_MONTH = dt.date(2015, 1, 1)
 N_MONTHS = 144
@@ -142,7 +143,9 @@ def station_changes(spark: SparkSession, tables_dir: str, t1=DEFAULT_CHANGE_FROM
 
 
 def _month_index(ts) -> F.Column:
-    return (F.year(ts) - FIRST_MONTH.year) * 12 + F.month(ts) - 1
+    """Months from January 2015 to the UTC month of ``ts``."""
+    d = utc_date(ts)
+    return (F.year(d) - FIRST_MONTH.year) * 12 + F.month(d) - 1
 
 
 def monthly_station_counts(spark: SparkSession, tables_dir: str, hot_operator: str = HOT_OPERATOR) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeatlas.functions.time import utc_instant
 from chargeatlas.operators.binning import hexbin
 from chargeatlas.operators.power import station_power as derive_power
 from chargeatlas.operators.regions import DEFAULT_DISTANCE, DEFAULT_FOCUS
@@ -21,14 +22,14 @@ from chargeatlas.sources.sinks import write_table
 from chargeatlas.sources.tables import read_region_shapes
 from chargeatlas.streaming.state import StationPowerTable
 
-# Arrival windows used to feed the upsert job: rows before 2019, 2019-2022, and from 2023.
-BATCH_BOUNDS = (dt.datetime(2019, 1, 1), dt.datetime(2023, 1, 1))
+# Arrival windows used to feed the upsert job: rows before 2019, 2019-2022, and from 2023 (UTC).
+BATCH_BOUNDS = (dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc))
 
 
 def feed_batches(rows: DataFrame, bounds=BATCH_BOUNDS) -> list[DataFrame]:
     """Split the feed into consecutive ``ts`` windows; together they hold every row once."""
     ts = F.col("ts")
-    edges = [F.lit(b).cast("timestamp") for b in bounds]
+    edges = [utc_instant(b) for b in bounds]
     out = [rows.filter(ts < edges[0])]
     for lo, hi in zip(edges, edges[1:]):
         out.append(rows.filter((ts >= lo) & (ts < hi)))
