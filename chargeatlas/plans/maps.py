@@ -225,3 +225,42 @@ def station_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = located_stations(spark, tables_dir)
     return st.agg(F.min("lon").alias("xmin"), F.max("lon").alias("xmax"),
                   F.min("lat").alias("ymin"), F.max("lat").alias("ymax"))
+
+
+def operator_zone_power(spark: SparkSession, tables_dir: str, focus: str = DEFAULT_FOCUS,
+                        distance: float = DEFAULT_DISTANCE) -> DataFrame:
+    """Per operator: stations and installed kW in the focus zone, and the share of the zone's kW.
+
+    Operators are grouped exactly as written (null is one group); the zone total is a scalar
+    subquery over the same rows, so no row is joined with an aggregate.
+    """
+    shapes = read_region_shapes(spark, tables_dir)
+    zone = locate_points(located_power(spark, tables_dir), regions_named(shapes, focus), distance, keep="zone")
+    zone = zone.select("operator", "total_power_kw").checkpoint(eager=True)
+    t = F.col("total_power_kw")
+    per_op = zone.groupBy("operator").agg(
+        F.count(F.lit(1)).alias("n_stations"), F.count(t).alias("n_with_power"),
+        F.coalesce(F.sum(t), F.lit(0)).cast("long").alias("sum_kw"),
+    )
+    total = zone.agg(F.coalesce(F.sum(t), F.lit(0)).cast("double").alias("s")).scalar()
+    share = F.when(total > 0, F.col("sum_kw") / total).otherwise(F.lit(0.0))
+    return per_op.withColumn("share_kw", share)
+
+
+def hydrogen_density(spark: SparkSession, tables_dir: str, filters: dict | None = None,
+                     focus: str = DEFAULT_FOCUS, distance: float = DEFAULT_DISTANCE) -> DataFrame:
+    """The focus zone's density grid for current map nodes matching a tag filter.
+
+    Default filter: hydrogen refuelling (``fuel:h2 = yes``), the charging-station map aimed at
+    another fuel.
+    """
+    from chargeatlas.operators import versions as V
+    from chargeatlas.plans.feed import HYDROGEN_FILTER, feed
+
+    cur = V.current_where(feed(spark, tables_dir), V.tag_filter(filters or HYDROGEN_FILTER))
+    nodes = drop_unlocated(cur.filter(F.col("element_type") == "node")).select(
+        F.col("element_type").alias("osm_type"), "id", "lon", "lat"
+    )
+    shapes = read_region_shapes(spark, tables_dir)
+    cells = density_cells(nodes, shapes, focus, distance)
+    return cells.select("ix", "iy", "center_lon", "center_lat", "n")

@@ -177,7 +177,7 @@ ZONE_BOUNDS_SQL = "WITH " + REGION_EDGES_CTE + "," + _zone_bounds("true", "10000
 
 _POWER_POINTS = """
 ppts AS (
-  SELECT osm_type || ':' || id AS pkey, osm_type, id, lon, lat, total_power_kw, per_plug_kw FROM power
+  SELECT osm_type || ':' || id AS pkey, osm_type, id, lon, lat, total_power_kw, per_plug_kw, operator FROM power
   WHERE lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)
 )"""
 
@@ -380,3 +380,33 @@ REGION_NAMES_SQL = "SELECT DISTINCT name FROM region_shapes WHERE name IS NOT NU
 
 # Features whose name contains 'drav', ignoring case.
 SEARCH_REGIONS_SQL = "SELECT name, code, geometry FROM region_shapes WHERE regexp_matches(name, 'drav', 'i')"
+
+# Stations, stations with power, installed kW and share of the zone's kW per operator (focus zone).
+OPERATOR_ZONE_POWER_SQL = (
+    "WITH " + _power_cte() + "," + REGION_EDGES_CTE + "," + _POWER_POINTS + ","
+    + _points_inside("ppts", _FOCUS) + "," + _points_near("ppts", _FOCUS, "100000.0")
+    + """,
+z AS (SELECT p.* FROM ppts p WHERE pkey IN (SELECT pkey FROM inside UNION SELECT pkey FROM near)),
+g AS (
+  SELECT operator, count(*) AS n_stations, count(total_power_kw) AS n_with_power,
+         CAST(COALESCE(sum(total_power_kw), 0) AS BIGINT) AS sum_kw
+  FROM z GROUP BY operator
+)
+SELECT g.*, CASE WHEN t.s > 0 THEN g.sum_kw / t.s ELSE 0.0 END AS share_kw
+FROM g, (SELECT CAST(COALESCE(sum(total_power_kw), 0) AS DOUBLE) AS s FROM z) t
+"""
+)
+
+# Focus-zone density grid of current map nodes tagged fuel:h2 = yes.
+HYDROGEN_DENSITY_SQL = (
+    "WITH " + REGION_EDGES_CTE + """,
+d AS (SELECT DISTINCT ON (element_type, id, version) * FROM osm_elements),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY element_type, id ORDER BY version DESC) AS rn FROM d),
+spts AS (
+  SELECT element_type || ':' || id AS pkey, element_type AS osm_type, id, lon, lat FROM ranked
+  WHERE rn = 1 AND visible AND tags['fuel:h2'] = 'yes' AND element_type = 'node'
+    AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)
+),""" + _points_inside("spts", _FOCUS) + "," + _points_near("spts", _FOCUS, "100000.0") + ","
+    + _zone_bounds(_FOCUS_PLAIN, "100000.0") + "," + _ZONE_GRID
+    + "\nSELECT ix, iy," + _CELL_CENTERS + ", count(*) AS n FROM cells GROUP BY ix, iy, xmin, xmax, ymin, ymax, wx, wy\n"
+)

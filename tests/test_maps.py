@@ -36,6 +36,8 @@ def test_zone_bounds(spark):
     ("grid_power_sum", Q.GRID_POWER_SUM_SQL),
     ("density_all_regions", Q.DENSITY_ALL_REGIONS_SQL),
     ("zone_counts_by_distance", Q.ZONE_COUNTS_BY_DISTANCE_SQL),
+    ("operator_zone_power", Q.OPERATOR_ZONE_POWER_SQL),
+    ("hydrogen_density", Q.HYDROGEN_DENSITY_SQL),
 ])
 def test_map_jobs_match_brute_force(spark, sf, name, sql):
     d = sf_dir(sf)
