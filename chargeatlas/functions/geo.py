@@ -53,3 +53,18 @@ def to_mercator(point) -> Column:
 def to_lonlat(point) -> Column:
     p = _col(point)
     return F.struct(lon_from_x(p.x).alias("x"), lat_from_y(p.y).alias("y"))
+
+
+# Output precision of projected quantities: 1e-9 degrees (about 0.1 mm) and 1e-3 Mercator
+# units.  Projections go through atan, exp, ln and tan, whose last bits differ between math
+# libraries; reported values are rounded so that equal inputs give equal outputs everywhere.
+DEGREE_PLACES = 9
+UNIT_PLACES = 3
+
+
+def report_degrees(c) -> Column:
+    return F.round(_col(c), DEGREE_PLACES)
+
+
+def report_units(c) -> Column:
+    return F.round(_col(c), UNIT_PLACES)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeatlas.functions.geo import lat_from_y, lon_from_x, mercator_x, mercator_y
+from chargeatlas.functions.geo import lat_from_y, lon_from_x, mercator_x, mercator_y, report_degrees, report_units
 from chargeatlas.operators.binning import grid_cells, hexbin, scale_bins
 from chargeatlas.operators.regions import DEFAULT_DISTANCE, DEFAULT_FOCUS
 from chargeatlas.operators.spatial import locate_points, regions_named
@@ -47,7 +47,8 @@ def density_cells(points: DataFrame, shapes: DataFrame, focus=DEFAULT_FOCUS, dis
     """Occupied grid cells per region: ``(region, ix, iy, center_lon, center_lat, n)``."""
     cells = _zone_cells(points, shapes, focus, distance, nx, ny)
     return cells.groupBy("region", "ix", "iy").agg(
-        F.first("center_lon").alias("center_lon"), F.first("center_lat").alias("center_lat"),
+        report_degrees(F.first("center_lon")).alias("center_lon"),
+        report_degrees(F.first("center_lat")).alias("center_lat"),
         F.count(F.lit(1)).alias("n"),
     )
 
@@ -82,7 +83,8 @@ def grid_power_sum(spark: SparkSession, tables_dir: str, focus: str = DEFAULT_FO
     cells = _zone_cells(located_power(spark, tables_dir), shapes, focus, distance, nx, ny)
     t = F.col("total_power_kw")
     return cells.groupBy("ix", "iy").agg(
-        F.first("center_lon").alias("center_lon"), F.first("center_lat").alias("center_lat"),
+        report_degrees(F.first("center_lon")).alias("center_lon"),
+        report_degrees(F.first("center_lat")).alias("center_lat"),
         F.count(F.lit(1)).alias("n"), F.count(t).alias("n_with_power"),
         F.coalesce(F.sum(t), F.lit(0)).cast("long").alias("sum_kw"),
     )
@@ -216,8 +218,12 @@ def approx_zone_station_count(spark: SparkSession, tables_dir: str, distance: fl
 def stations_mercator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located stations with Web Mercator coordinates and the inverse projection back."""
     st = located_stations(spark, tables_dir)
-    st = st.withColumns({"x": mercator_x(F.col("lon")), "y": mercator_y(F.col("lat"))})
-    return st.withColumns({"lon_back": lon_from_x(F.col("x")), "lat_back": lat_from_y(F.col("y"))})
+    st = st.withColumns({"_x": mercator_x(F.col("lon")), "_y": mercator_y(F.col("lat"))})
+    return st.select(
+        "osm_type", "id", "lon", "lat", report_units("_x").alias("x"), report_units("_y").alias("y"),
+        report_degrees(lon_from_x(F.col("_x"))).alias("lon_back"),
+        report_degrees(lat_from_y(F.col("_y"))).alias("lat_back"),
+    )
 
 
 def station_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,8 +161,8 @@ cells AS (
 )"""
 
 _CELL_CENTERS = """
-       ((xmin + ix * wx) + CASE WHEN ix = 13 THEN xmax ELSE xmin + (ix + 1) * wx END) / 2 AS center_lon,
-       ((ymin + iy * wy) + CASE WHEN iy = 13 THEN ymax ELSE ymin + (iy + 1) * wy END) / 2 AS center_lat"""
+       round(((xmin + ix * wx) + CASE WHEN ix = 13 THEN xmax ELSE xmin + (ix + 1) * wx END) / 2, 9) AS center_lon,
+       round(((ymin + iy * wy) + CASE WHEN iy = 13 THEN ymax ELSE ymin + (iy + 1) * wy END) / 2, 9) AS center_lat"""
 
 # Located stations of the focus zone counted on a 14 x 14 grid over the zone's envelope.
 STATION_DENSITY_SQL = (
@@ -173,7 +173,10 @@ STATION_DENSITY_SQL = (
 )
 
 # Zone envelope of every region name with usable geometry.
-ZONE_BOUNDS_SQL = "WITH " + REGION_EDGES_CTE + "," + _zone_bounds("true", "100000.0") + "\nSELECT name, xmin, ymin, xmax, ymax FROM zb\n"
+ZONE_BOUNDS_SQL = (
+    "WITH " + REGION_EDGES_CTE + "," + _zone_bounds("true", "100000.0")
+    + "\nSELECT name, round(xmin, 9) AS xmin, round(ymin, 9) AS ymin, round(xmax, 9) AS xmax, round(ymax, 9) AS ymax FROM zb\n"
+)
 
 _POWER_POINTS = """
 ppts AS (
@@ -370,8 +373,8 @@ pos AS (
 )
 SELECT name, CAST(feature AS INTEGER) AS feature, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
        CAST(seq AS INTEGER) AS seq,
-       6378137.0 * radians(pts[seq + 1][1]) AS x,
-       6378137.0 * ln(tan(pi() / 4 + radians(greatest(least(pts[seq + 1][2], 85.05112878), -85.05112878)) / 2)) AS y
+       round(6378137.0 * radians(pts[seq + 1][1]), 3) AS x,
+       round(6378137.0 * ln(tan(pi() / 4 + radians(greatest(least(pts[seq + 1][2], 85.05112878), -85.05112878)) / 2)), 3) AS y
 FROM pos
 """
 
@@ -410,3 +413,41 @@ spts AS (
     + _zone_bounds(_FOCUS_PLAIN, "100000.0") + "," + _ZONE_GRID
     + "\nSELECT ix, iy," + _CELL_CENTERS + ", count(*) AS n FROM cells GROUP BY ix, iy, xmin, xmax, ymin, ymax, wx, wy\n"
 )
+
+# Density cells with bubble size n * 20 and min-max intensity of n.
+DENSITY_BUBBLES_SQL = (
+    "WITH cells_out AS (" + STATION_DENSITY_SQL.strip() + """)
+SELECT ix, iy, center_lon, center_lat, n, n * 20 AS size,
+       CASE WHEN max(n) OVER () > min(n) OVER ()
+            THEN CAST(n - min(n) OVER () AS DOUBLE) / (max(n) OVER () - min(n) OVER ()) ELSE 0.0 END AS intensity
+FROM cells_out
+"""
+)
+
+# Power hexagons with min-max intensity of their summed kW.
+HEXBIN_INTENSITY_SQL = (
+    "WITH hex_out AS (" + POWER_HEXBIN_SQL.strip() + """)
+SELECT hx, hy, center_lon, center_lat, n, total,
+       CASE WHEN max(total) OVER () > min(total) OVER ()
+            THEN CAST(total - min(total) OVER () AS DOUBLE) / (max(total) OVER () - min(total) OVER ()) ELSE 0.0 END AS intensity
+FROM hex_out
+"""
+)
+
+# Bounding box of the located stations.
+STATION_BOUNDS_SQL = "WITH " + LOCATED_STATIONS_CTE + """
+SELECT min(lon) AS xmin, max(lon) AS xmax, min(lat) AS ymin, max(lat) AS ymax FROM located
+"""
+
+# Located stations in Web Mercator units and projected back.
+STATIONS_MERCATOR_SQL = "WITH " + LOCATED_STATIONS_CTE + """,
+m AS (
+  SELECT osm_type, id, lon, lat, 6378137.0 * radians(lon) AS x,
+         6378137.0 * ln(tan(pi() / 4 + radians(greatest(least(lat, 85.05112878), -85.05112878)) / 2)) AS y
+  FROM located
+)
+SELECT osm_type, id, lon, lat, round(x, 3) AS x, round(y, 3) AS y,
+       round(degrees(x / 6378137.0), 9) AS lon_back,
+       round(degrees(2 * atan(exp(y / 6378137.0)) - pi() / 2), 9) AS lat_back
+FROM m
+"""

@@ -37,8 +37,25 @@ def test_zone_bounds(spark):
     ("density_all_regions", Q.DENSITY_ALL_REGIONS_SQL),
     ("zone_counts_by_distance", Q.ZONE_COUNTS_BY_DISTANCE_SQL),
     ("operator_zone_power", Q.OPERATOR_ZONE_POWER_SQL),
+    ("density_bubbles", Q.DENSITY_BUBBLES_SQL),
+    ("hexbin_intensity", Q.HEXBIN_INTENSITY_SQL),
+    ("station_bounds", Q.STATION_BOUNDS_SQL),
+    ("stations_mercator", Q.STATIONS_MERCATOR_SQL),
     ("hydrogen_density", Q.HYDROGEN_DENSITY_SQL),
 ])
 def test_map_jobs_match_brute_force(spark, sf, name, sql):
     d = sf_dir(sf)
     assert_same(getattr(M, name)(spark, d), d, sql)
+
+
+def test_mercator_round_trip(spark):
+    from pyspark.sql import functions as F
+    df = M.stations_mercator(spark, sf_dir("odd"))
+    clamped = F.greatest(F.least(F.col("lat"), F.lit(85.05112878)), F.lit(-85.05112878))
+    bad = df.filter((F.abs(F.col("lon_back") - F.col("lon")) > 1e-8) | (F.abs(F.col("lat_back") - clamped) > 1e-8))
+    assert bad.count() == 0
+
+
+def test_zone_grows_with_distance(spark):
+    rows = sorted(M.zone_counts_by_distance(spark, sf_dir("odd")).collect(), key=lambda r: r.distance)
+    assert [r.n for r in rows] == sorted(r.n for r in rows)
