@@ -90,3 +90,21 @@ def unlocated_cause(lon="lon", lat="lat") -> Column:
         .when(F.isnan(x) | F.isnan(y), F.lit("nan"))
         .when((x == 0) & (y == 0), F.lit("null_island"))
     )
+
+
+def count_rows(df: DataFrame, where: Column | None = None) -> DataFrame:
+    """``(n)``: all rows, or the rows satisfying ``where``."""
+    return df.agg((F.count(F.lit(1)) if where is None else F.count_if(where)).alias("n"))
+
+
+def point_bounds(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """``(xmin, xmax, ymin, ymax)`` of the located points (all null when none is located)."""
+    located = drop_unlocated(points, lon, lat)
+    return located.agg(F.min(lon).alias("xmin"), F.max(lon).alias("xmax"),
+                       F.min(lat).alias("ymin"), F.max(lat).alias("ymax"))
+
+
+def sorted_head(df: DataFrame, by, n: int = 50) -> DataFrame:
+    """The first ``n`` rows in ascending order of ``by`` (a top-k report; Spark plans it as a
+    per-task top-k followed by one merge)."""
+    return df.orderBy(by).limit(n)

@@ -90,26 +90,38 @@ def node_only(col: str) -> Column:
     return F.when(F.col("element_type") == "node", F.col(col))
 
 
-def station_table(current: DataFrame) -> DataFrame:
-    """Station-table columns from current element rows.
+def filter_pois(elements: DataFrame, filters: dict | None = None) -> DataFrame:
+    """Elements (nodes, ways and relations) with a listed tag value; default charging stations."""
+    return elements.filter(tag_filter(filters or {"amenity": ["charging_station"]}))
 
-    ``amenity``, ``name`` and ``operator`` become columns; the other tags become JSON object
-    text (null when none remain); coordinates are kept for nodes only.
+
+def poi_table(elements: DataFrame, promote=PROMOTED_TAGS) -> DataFrame:
+    """Flat point-of-interest table from element rows with a ``tags`` map.
+
+    The ``promote`` tags become columns; the other tags become JSON object text (null when none
+    remain); coordinates are kept for nodes only; ``version`` and ``ts`` are kept when present.
     """
-    return current.select(
+    keep = [c for c in ("version", "ts") if c in elements.columns]
+    return elements.select(
         F.col("element_type").alias("osm_type"),
         "id",
-        "version",
-        "ts",
+        *keep,
         node_only("lon").alias("lon"),
         node_only("lat").alias("lat"),
-        F.col("tags").getItem("amenity").alias("amenity"),
-        F.col("tags").getItem("name").alias("name"),
-        F.col("tags").getItem("operator").alias("operator"),
-        tags_json_or_null(tags_without(F.col("tags"), PROMOTED_TAGS)).alias("tags"),
+        *[F.col("tags").getItem(k).alias(k) for k in promote],
+        tags_json_or_null(tags_without(F.col("tags"), promote)).alias("tags"),
     )
 
 
+def station_table(current: DataFrame) -> DataFrame:
+    """Station-table columns from current element rows.
+
+    ``amenity``, ``name`` and ``operator`` become columns; the other tags become JSON object
+    text (null when none remain); coordinates are kept for nodes only.
+    """
+    return poi_table(current, PROMOTED_TAGS)
+
+
 def station_maps(current: DataFrame) -> DataFrame:
     """Current station rows with their tag map minus the promoted tags, for power derivation."""
     return current.select(

@@ -14,7 +14,7 @@ from chargeatlas.functions.geo import lat_from_y, lon_from_x, mercator_x, mercat
 from chargeatlas.operators.binning import grid_cells, hexbin, scale_bins
 from chargeatlas.operators.regions import DEFAULT_DISTANCE, DEFAULT_FOCUS
 from chargeatlas.operators.spatial import locate_points, regions_named
-from chargeatlas.operators.stations import drop_unlocated, is_finite
+from chargeatlas.operators.stations import drop_unlocated, is_finite, point_bounds
 from chargeatlas.plans.power import compute_station_power, stations_of_extract
 from chargeatlas.sources.tables import read_places, read_region_shapes
 
@@ -228,9 +228,7 @@ def stations_mercator(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounding box of the located stations (all null when none is located)."""
-    st = located_stations(spark, tables_dir)
-    return st.agg(F.min("lon").alias("xmin"), F.max("lon").alias("xmax"),
-                  F.min("lat").alias("ymin"), F.max("lat").alias("ymax"))
+    return point_bounds(stations_of_extract(spark, tables_dir))
 
 
 def operator_zone_power(spark: SparkSession, tables_dir: str, focus: str = DEFAULT_FOCUS,

@@ -20,7 +20,7 @@ from chargeatlas.operators.power import (
     keep_keys,
     output_values,
 )
-from chargeatlas.operators.stations import POI_KEY, is_located, unlocated_cause
+from chargeatlas.operators.stations import POI_KEY, sorted_head, unlocated_cause
 from chargeatlas.plans.power import STATIONS_SQL_CTE, compute_station_power, stations_of_extract
 from chargeatlas.session import work_dir
 from chargeatlas.sources.sinks import write_table
@@ -203,7 +203,7 @@ def capacity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capacity_top50(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first fifty rows of the capacity distribution by ascending capacity (a top-k report)."""
-    return capacity_distribution(spark, tables_dir).limit(CAPACITY_REPORT_ROWS)
+    return sorted_head(capacity_distribution(spark, tables_dir), "capacity", CAPACITY_REPORT_ROWS)
 
 
 def unlocated_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
