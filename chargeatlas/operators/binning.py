@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.functions import _col
 from chargeatlas.operators.stations import is_finite
 
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from chargeatlas.operators import regions as R
 from chargeatlas.plans import maps_sql as Q
