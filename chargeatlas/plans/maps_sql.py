@@ -59,29 +59,29 @@ edges AS (
 )"""
 
 
-def _points_inside(points: str, edge_filter: str) -> str:
-    """CTE text: ``inside(key..., name)`` for points strictly inside (even-odd per part)."""
+def _points_inside(points: str, edge_filter: str, tag: str = "") -> str:
+    """CTE text: ``inside{tag}(pkey, name)`` for points strictly inside (even-odd per part)."""
     return f"""
-pe AS (
+pe{tag} AS (
   SELECT p.*, e.name, e.geometry, e.pi, e.ri, e.x1, e.y1, e.x2, e.y2
   FROM {points} p JOIN edges e
     ON p.lat >= least(e.y1, e.y2) AND p.lat <= greatest(e.y1, e.y2)
   WHERE {edge_filter}
 ),
-pr AS (
+pr{tag} AS (
   SELECT pkey, name, geometry, pi, ri,
          sum(CASE WHEN (y1 > lat) <> (y2 > lat) AND lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1) THEN 1 ELSE 0 END) AS nc,
          bool_or(lon >= least(x1, x2) AND lon <= greatest(x1, x2) AND (x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1)) AS on_edge
-  FROM pe GROUP BY pkey, name, geometry, pi, ri
+  FROM pe{tag} GROUP BY pkey, name, geometry, pi, ri
 ),
-part_in AS (
+part_in{tag} AS (
   SELECT pkey, name, geometry, pi,
          bool_or(ri = 1 AND nc % 2 = 1) AS in_shell,
          bool_or(ri > 1 AND nc % 2 = 1) AS in_hole,
          bool_or(on_edge) AS on_bd
-  FROM pr GROUP BY pkey, name, geometry, pi
+  FROM pr{tag} GROUP BY pkey, name, geometry, pi
 ),
-inside AS (SELECT DISTINCT pkey, name FROM part_in WHERE in_shell AND NOT in_hole AND NOT on_bd)"""
+inside{tag} AS (SELECT DISTINCT pkey, name FROM part_in{tag} WHERE in_shell AND NOT in_hole AND NOT on_bd)"""
 
 
 def _points_near(points: str, edge_filter: str, distance: str) -> str:
@@ -451,3 +451,80 @@ SELECT osm_type, id, lon, lat, round(x, 3) AS x, round(y, 3) AS y,
        round(degrees(2 * atan(exp(y / 6378137.0)) - pi() / 2), 9) AS lat_back
 FROM m
 """
+
+
+def _pt_seg2(px: str, py: str, ax: str, ay: str, bx: str, by: str) -> str:
+    """SQL: squared distance from point (px, py) to segment (ax, ay)-(bx, by)."""
+    dx, dy = f"(({bx}) - ({ax}))", f"(({by}) - ({ay}))"
+    l2 = f"({dx} * {dx} + {dy} * {dy})"
+    t = f"(CASE WHEN {l2} > 0 THEN greatest(0.0, least(1.0, ((({px}) - ({ax})) * {dx} + (({py}) - ({ay})) * {dy}) / {l2})) ELSE 0.0 END)"
+    return f"(pow(({px}) - (({ax}) + {t} * {dx}), 2) + pow(({py}) - (({ay}) + {t} * {dy}), 2))"
+
+
+def _orient(ax, ay, bx, by, cx, cy) -> str:
+    return f"((({bx}) - ({ax})) * (({cy}) - ({ay})) - (({by}) - ({ay})) * (({cx}) - ({ax})))"
+
+
+def _edge_pairs(a_filter: str, b_filter: str, distance: str) -> str:
+    """CTE text: ``epairs(a, b)`` where an edge of a crosses or comes within ``distance`` of one of b."""
+    d2 = f"({distance}) * ({distance})"
+    cross = (
+        f"({_orient('a.mx1', 'a.my1', 'a.mx2', 'a.my2', 'b.mx1', 'b.my1')} * {_orient('a.mx1', 'a.my1', 'a.mx2', 'a.my2', 'b.mx2', 'b.my2')} < 0"
+        f" AND {_orient('b.mx1', 'b.my1', 'b.mx2', 'b.my2', 'a.mx1', 'a.my1')} * {_orient('b.mx1', 'b.my1', 'b.mx2', 'b.my2', 'a.mx2', 'a.my2')} < 0)"
+    )
+    near = (
+        f"least({_pt_seg2('a.mx1', 'a.my1', 'b.mx1', 'b.my1', 'b.mx2', 'b.my2')},"
+        f" {_pt_seg2('a.mx2', 'a.my2', 'b.mx1', 'b.my1', 'b.mx2', 'b.my2')},"
+        f" {_pt_seg2('b.mx1', 'b.my1', 'a.mx1', 'a.my1', 'a.mx2', 'a.my2')},"
+        f" {_pt_seg2('b.mx2', 'b.my2', 'a.mx1', 'a.my1', 'a.mx2', 'a.my2')}) < {d2}"
+    )
+    return f"""
+eb AS (SELECT name, mx1, my1, mx2, my2, least(mx1, mx2) AS x0, greatest(mx1, mx2) AS x1,
+              least(my1, my2) AS y0, greatest(my1, my2) AS y1 FROM edges),
+epairs AS (
+  SELECT DISTINCT a.name AS a, b.name AS b FROM eb a JOIN eb b
+    ON a.x0 <= b.x1 + {distance} AND a.x1 >= b.x0 - {distance} AND a.y0 <= b.y1 + {distance} AND a.y1 >= b.y0 - {distance}
+  WHERE a.name <> b.name AND {a_filter.replace('NAME', 'a.name')} AND {b_filter.replace('NAME', 'b.name')}
+    AND ({cross} OR {near})
+)"""
+
+
+_VERTEX_POINTS = """
+vpts AS (
+  SELECT DISTINCT name AS vname, name || ':' || CAST(v[1] AS VARCHAR) || ':' || CAST(v[2] AS VARCHAR) AS pkey,
+         v[1] AS lon, v[2] AS lat
+  FROM verts
+)"""
+
+# Regions reaching into the focus zone (edges within 100,000 units or crossing, or a vertex of
+# one strictly inside the other), plus the focus.
+REGIONS_IN_ZONE_SQL = (
+    "WITH " + REGION_EDGES_CTE + "," + _edge_pairs("true", "true", "100000.0") + "," + _VERTEX_POINTS + ","
+    + "vin AS (SELECT * FROM vpts)," + _points_inside("vin", "true", "_v")
+    + """,
+vpairs AS (SELECT DISTINCT v.vname AS a, i.name AS b FROM inside_v i JOIN vpts v ON v.pkey = i.pkey WHERE v.vname <> i.name),
+pairs AS (SELECT a, b FROM epairs UNION SELECT a, b FROM vpairs)
+SELECT DISTINCT name FROM (
+  SELECT a AS name FROM pairs WHERE b = 'Dravenia'
+  UNION SELECT b FROM pairs WHERE a = 'Dravenia'
+  UNION SELECT name FROM usable WHERE name = 'Dravenia'
+)
+"""
+)
+
+# Clusters of regions linked by reaching into each other's zones (connected components).
+REGION_TOUCH_GROUPS_SQL = (
+    "WITH RECURSIVE " + REGION_EDGES_CTE + "," + _edge_pairs("true", "true", "100000.0") + "," + _VERTEX_POINTS + ","
+    + "vin AS (SELECT * FROM vpts)," + _points_inside("vin", "true", "_v")
+    + """,
+vpairs AS (SELECT DISTINCT v.vname AS a, i.name AS b FROM inside_v i JOIN vpts v ON v.pkey = i.pkey WHERE v.vname <> i.name),
+links AS (SELECT a, b FROM epairs UNION SELECT a, b FROM vpairs UNION SELECT b, a FROM epairs UNION SELECT b, a FROM vpairs),
+nodes AS (SELECT DISTINCT name FROM usable),
+reach(name, member) AS (
+  SELECT name, name FROM nodes
+  UNION SELECT r.name, l.b FROM reach r JOIN links l ON l.a = r.member
+),
+groups AS (SELECT name, min(member) AS group_id FROM reach GROUP BY name)
+SELECT name, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS INTEGER) AS group_size FROM groups
+"""
+)

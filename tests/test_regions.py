@@ -60,3 +60,9 @@ def test_regions_in_zone_and_groups(spark):
     for gid, ms in members.items():
         assert gid == min(ms)
         assert all(by_name[m].group_size == len(ms) for m in ms)
+
+
+def test_region_reach_matches_brute_force(spark):
+    d = sf_dir("sf0.01")
+    assert_same(RG.regions_in_zone(spark, d), d, Q.REGIONS_IN_ZONE_SQL)
+    assert_same(RG.region_touch_groups(spark, d), d, Q.REGION_TOUCH_GROUPS_SQL)
