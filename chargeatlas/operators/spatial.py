@@ -330,10 +330,14 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
     # Only tiles that an edge crosses need the exact test; each step is its own projection so
     # the crossing list is computed once per point.
     qx, qy = f"`{lon}`", f"`{lat}`"
-    step = joined.withColumn("_cross", F.expr(f"CASE WHEN NOT clear THEN {crossings_sql(qx, qy, 'ray_edges')} END"))
-    step = step.withColumn("_odd", F.expr(odd_rings_sql("_cross")))
-    exact = F.expr(inside_sql(qx, qy, "ray_edges", "_odd"))
-    with_inside = step.withColumn("inside", F.when(F.col("clear"), F.col("center_inside")).otherwise(exact))
+    # Only tiles that an edge crosses need the exact test.  The crossing list and the odd rings
+    # are each bound once through a one-element transform, so however the optimizer moves the
+    # predicate (e.g. into the join condition) the edge list is scanned once per point.
+    exact = F.expr(
+        f"element_at(transform(array({crossings_sql(qx, qy, 'ray_edges')}), cr ->"
+        f" element_at(transform(array({odd_rings_sql('cr')}), od -> {inside_sql(qx, qy, 'ray_edges', 'od')}), 1)), 1)"
+    )
+    with_inside = joined.withColumn("inside", F.when(F.col("clear"), F.col("center_inside")).otherwise(exact))
     if keep == "distance":
         nearest = F.expr(nearest_edge_sql("_mx", "_my", "near_edges"))
         out = with_inside.withColumn("edge_distance", F.when(nearest < F.lit(float(distance)), nearest))
@@ -343,8 +347,7 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
         out = with_inside.filter(F.col("full_zone") | F.col("inside") | near)
     else:
         out = with_inside.filter(F.col("inside"))
-    drop = ["tx", "ty", "_mx", "_my", "ray_edges", "near_edges", "clear", "center_inside", "full_zone",
-            "_cross", "_odd"]
+    drop = ["tx", "ty", "_mx", "_my", "ray_edges", "near_edges", "clear", "center_inside", "full_zone"]
     if not keep_bounds:
         drop += ["zone_xmin", "zone_ymin", "zone_xmax", "zone_ymax"]
     return out.drop(*drop)

@@ -14,17 +14,22 @@ from chargeatlas.functions.geo import lat_from_y, lon_from_x, mercator_x, mercat
 from chargeatlas.operators.binning import grid_cells, hexbin, scale_bins
 from chargeatlas.operators.regions import DEFAULT_DISTANCE, DEFAULT_FOCUS
 from chargeatlas.operators.spatial import locate_points, regions_named
-from chargeatlas.operators.stations import drop_unlocated, is_finite, point_bounds
+from chargeatlas.operators.stations import charging_stations, drop_unlocated, is_finite, point_bounds
 from chargeatlas.plans.power import compute_station_power, stations_of_extract
-from chargeatlas.sources.tables import read_places, read_region_shapes
+from chargeatlas.sources.tables import read_places, read_poi_extract, read_region_shapes
 
 # Distances at which the zone's station count is reported, in Mercator units.
 ZONE_DISTANCES = (0, 25000, 50000, 100000, 200000)
 
 
 def located_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(osm_type, id, lon, lat)`` of extract stations with usable coordinates."""
-    return drop_unlocated(stations_of_extract(spark, tables_dir)).select("osm_type", "id", "lon", "lat")
+    """``(osm_type, id, lon, lat)`` of extract stations with usable coordinates.
+
+    Only these four columns enter the de-duplication (rows sharing ``(osm_type, id)`` are
+    copies), so the shuffle carries no tag text.
+    """
+    poi = read_poi_extract(spark, tables_dir)
+    return drop_unlocated(charging_stations(poi, columns=["osm_type", "id", "lon", "lat"]))
 
 
 def located_power(spark: SparkSession, tables_dir: str) -> DataFrame:
