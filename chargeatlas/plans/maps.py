@@ -15,7 +15,7 @@ from chargeatlas.operators.binning import grid_cells, hexbin, scale_bins
 from chargeatlas.operators.regions import DEFAULT_DISTANCE, DEFAULT_FOCUS
 from chargeatlas.operators.spatial import locate_points, regions_named
 from chargeatlas.operators.stations import charging_stations, drop_unlocated, is_finite, point_bounds
-from chargeatlas.plans.power import compute_station_power, stations_of_extract
+from chargeatlas.plans.power import compute_station_power
 from chargeatlas.sources.tables import read_places, read_poi_extract, read_region_shapes
 
 # Distances at which the zone's station count is reported, in Mercator units.
@@ -233,7 +233,7 @@ def stations_mercator(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounding box of the located stations (all null when none is located)."""
-    return point_bounds(stations_of_extract(spark, tables_dir))
+    return point_bounds(located_stations(spark, tables_dir))
 
 
 def operator_zone_power(spark: SparkSession, tables_dir: str, focus: str = DEFAULT_FOCUS,

@@ -20,7 +20,7 @@ from chargeatlas.operators.power import (
     keep_keys,
     output_values,
 )
-from chargeatlas.operators.stations import POI_KEY, sorted_head, unlocated_cause
+from chargeatlas.operators.stations import POI_KEY, charging_stations, sorted_head, unlocated_cause
 from chargeatlas.plans.power import STATIONS_SQL_CTE, compute_station_power, stations_of_extract
 from chargeatlas.session import work_dir
 from chargeatlas.sources.sinks import write_table
@@ -182,7 +182,8 @@ def tag_value_parses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stations_with_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations whose tag text is present (invalid JSON and ``{}`` included)."""
-    return stations_of_extract(spark, tables_dir).filter(F.col("tags").isNotNull()).select("osm_type", "id", "tags")
+    poi = read_poi_extract(spark, tables_dir)
+    return charging_stations(poi, columns=["osm_type", "id", "tags"]).filter(F.col("tags").isNotNull())
 
 
 def capacity_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +209,7 @@ def capacity_top50(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unlocated_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations no map can place, per element type and cause."""
-    st = stations_of_extract(spark, tables_dir)
+    st = charging_stations(read_poi_extract(spark, tables_dir), columns=["osm_type", "id", "lon", "lat"])
     return (
         st.select("osm_type", unlocated_cause().alias("cause"))
         .filter(F.col("cause").isNotNull())
@@ -318,7 +319,8 @@ def approx_tag_value_cardinality(spark: SparkSession, tables_dir: str, rsd: floa
 
 def approx_top_operators(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
     """Operators holding at least ``support`` of the stations that name an operator."""
-    st = stations_of_extract(spark, tables_dir).filter(F.col("operator").isNotNull())
+    st = charging_stations(read_poi_extract(spark, tables_dir), columns=["osm_type", "id", "operator"])
+    st = st.filter(F.col("operator").isNotNull())
     return heavy_hitters(st, "operator", support)
 
 
