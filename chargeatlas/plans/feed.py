@@ -67,8 +67,8 @@ def merge_element_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from chargeatlas.streaming.state import ElementStateTable
 
     table = ElementStateTable(work_dir(spark, "merge_element_versions", tables_dir))
-    table.apply(spark, feed(spark, tables_dir), batch_id=table.next_batch(spark))
-    return table.current(spark)
+    table.apply(spark, feed(spark, tables_dir))
+    return table.current(spark, table.committed)
 
 
 def current_stations(spark: SparkSession, tables_dir: str, at_most=None, before=None) -> DataFrame:
