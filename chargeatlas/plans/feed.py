@@ -91,6 +91,19 @@ def extract_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_extract_pbf_pois(spark: SparkSession, pbf_path: str, out_dir: str, filters: dict | None = None) -> int:
+    """PBF extract(s) to a point-of-interest table: current versions, tag filter, flat columns.
+
+    ``filters`` defaults to charging stations.  Writes to ``out_dir`` (keeping earlier output
+    when nothing matches) and returns the number of rows written.
+    """
+    from chargeatlas.sources.pbf import read_osm
+
+    elements = read_osm(spark, pbf_path)
+    current = V.current_where(elements, V.tag_filter(filters or {"amenity": [CHARGING_STATION]}))
+    return write_pois(V.poi_table(current), out_dir)
+
+
 def elements_station_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Power table straight from the feed's current stations, written and read back."""
     power = station_power_from_maps(V.station_maps(current_stations(spark, tables_dir)))

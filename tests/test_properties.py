@@ -72,7 +72,7 @@ def test_hexagons_match_brute_force(spark):
     assert mismatches == 0
 
 
-def _first_int_ref(s):
+def _first_int_python(s):
     if s is None:
         return None
     m = re.search(r"[0-9]+", s, flags=re.ASCII)
@@ -84,10 +84,10 @@ def _first_int_ref(s):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789 .,;-kWx０１２٣", max_size=14)), min_size=1, max_size=20))
-def test_digit_rule_matches_reference(spark, values):
+def test_digit_rule_matches_python_regex(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = {r.i: r.n for r in df.select("i", first_int("v").alias("n")).collect()}
-    assert got == {i: _first_int_ref(v) for i, v in enumerate(values)}
+    assert got == {i: _first_int_python(v) for i, v in enumerate(values)}
 
 
 def _plan(df) -> str:
