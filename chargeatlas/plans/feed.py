@@ -85,9 +85,14 @@ def run_extract_stations(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def extract_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current charging-station table of the feed, written and read back."""
+    """The current charging-station table of the feed, written and read back.
+
+    When the feed has no station nothing is written (earlier output stays on disk) and the
+    result is the current, empty table.
+    """
     out = work_dir(spark, "extract_stations", tables_dir)
-    run_extract_stations(spark, tables_dir, out)
+    if run_extract_stations(spark, tables_dir, out) == 0:
+        return V.station_table(current_stations(spark, tables_dir))
     return spark.read.parquet(out)
 
 

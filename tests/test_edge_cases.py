@@ -72,3 +72,15 @@ def test_refresh_stops_on_empty_feed_and_keeps_outputs(spark, tmp_path):
     assert first["stations_not_empty"] > 0 and again["stations_not_empty"] == 0
     assert spark.read.parquet(out + "/power").count() == before
     assert spark.read.parquet(out + "/stations").count() == first["stations_not_empty"]
+
+
+def test_extract_stations_of_an_empty_feed_is_empty(spark, tmp_path):
+    from chargeatlas.plans.feed import extract_stations
+
+    d = str(tmp_path / "t")
+    os.makedirs(d)
+    feed = pq.read_table(os.path.join(sf_dir("sf0.001"), "osm_elements.parquet"))
+    pq.write_table(feed.slice(0, 0), os.path.join(d, "osm_elements.parquet"))
+    df = extract_stations(spark, d)
+    assert df.count() == 0
+    assert df.columns == ["osm_type", "id", "version", "ts", "lon", "lat", "amenity", "name", "operator", "tags"]
