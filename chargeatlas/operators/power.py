@@ -83,6 +83,17 @@ def total_power(capacity_col: Column, per_plug: Column) -> Column:
     return capacity_col.cast("long") * per_plug.cast("long")
 
 
+def socket_outputs(tag_map, keys: list[str]) -> Column:
+    """``array<int>``: the digit rule applied to each eligible key (in key order); nulls kept."""
+    m = F.col(tag_map) if isinstance(tag_map, str) else tag_map
+    return F.array(*[first_int(m.getItem(k)) for k in sorted(keys)]) if keys else F.array().cast("array<int>")
+
+
+def per_plug_kw(outputs) -> Column:
+    """The largest non-null output; null when there is none."""
+    return F.array_max(F.col(outputs) if isinstance(outputs, str) else outputs)
+
+
 def _per_plug_inline(tag_map: Column, keys: list[str]) -> Column:
     if not keys:
         return F.lit(None).cast("int")

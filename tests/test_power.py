@@ -66,3 +66,20 @@ def test_power_table_is_replaced(spark, scratch):
     first = P.run_station_power(spark, d, out).count()
     again = P.run_station_power(spark, d, out).count()
     assert first == again > 0
+
+
+def test_socket_outputs_and_maximum(spark):
+    from pyspark.sql import functions as F
+
+    from chargeatlas.operators.power import per_plug_kw, socket_outputs
+    from chargeatlas.functions.tags import tags_as_map
+
+    df = _cases_frame(spark).withColumn("m", tags_as_map("tags"))
+    keys = ["power", "socket:type2:output", "charging_station:output"]
+    got = {r.id: (r.outs, r.best) for r in df.select(
+        "id", socket_outputs("m", keys).alias("outs"), per_plug_kw(socket_outputs("m", keys)).alias("best")).collect()}
+    assert got[5] == ([150, None, 22], 150)
+    assert got[10] == ([None, None, None], None)
+    assert got[1][1] == 22
+    assert df.select(socket_outputs("m", []).alias("o")).first().o == []
+
