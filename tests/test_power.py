@@ -69,8 +69,6 @@ def test_power_table_is_replaced(spark, scratch):
 
 
 def test_socket_outputs_and_maximum(spark):
-    from pyspark.sql import functions as F
-
     from chargeatlas.operators.power import per_plug_kw, socket_outputs
     from chargeatlas.functions.tags import tags_as_map
 
@@ -82,4 +80,3 @@ def test_socket_outputs_and_maximum(spark):
     assert got[10] == ([None, None, None], None)
     assert got[1][1] == 22
     assert df.select(socket_outputs("m", []).alias("o")).first().o == []
-

@@ -13,7 +13,6 @@ import re
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from chargeatlas.functions.tags import first_int
 from chargeatlas.operators.binning import grid_cells, hex_cells, hex_extent
