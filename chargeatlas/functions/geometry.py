@@ -33,25 +33,29 @@ def polygon_coordinates(envelope) -> Column:
     return F.from_json(text, _COORDS)
 
 
-def coordinates_usable(coords) -> Column:
-    """At least one part; every part has rings; every ring has 4+ positions of 2+ numbers."""
-    c = _col(coords)
+# The nested-array expressions below are SQL text: one parse each instead of hundreds of
+# driver round trips to build the same lambda trees column by column.
 
-    def position_ok(p):
-        return (F.size(p) >= 2) & p.getItem(0).isNotNull() & p.getItem(1).isNotNull()
 
-    def ring_ok(r):
-        return (F.size(r) >= 4) & F.forall(r, position_ok)
+def _name(c) -> str:
+    if isinstance(c, str):
+        return f"`{c}`"
+    raise TypeError("pass the column name")
 
-    def part_ok(part):
-        return (F.size(part) > 0) & F.forall(part, ring_ok)
 
-    return c.isNotNull() & (F.size(c) > 0) & F.forall(c, part_ok)
+def coordinates_usable(coords) -> Column:
+    """At least one part; every part has rings; every ring has 4+ positions of 2+ numbers."""
+    c = _name(coords)
+    return F.expr(
+        f"({c} IS NOT NULL AND size({c}) > 0 AND forall({c}, part -> size(part) > 0 AND forall(part,"
+        f" r -> size(r) >= 4 AND forall(r, p -> size(p) >= 2 AND p[0] IS NOT NULL AND p[1] IS NOT NULL))))"
+    )
 
 
 def shortest_ring_ok(coords) -> Column:
     """True when every ring has at least 4 positions (other structure aside)."""
-    return F.forall(_col(coords), lambda part: F.forall(part, lambda r: F.size(r) >= 4))
+    c = _name(coords)
+    return F.expr(f"forall({c}, part -> forall(part, r -> size(r) >= 4))")
 
 
 def close_rings(coords) -> Column:
@@ -59,21 +63,16 @@ def close_rings(coords) -> Column:
 
     Repeated vertices stay.  Only call on usable coordinates.
     """
-
-    def ring_points(r):
-        pts = F.transform(r, lambda p: F.struct(p.getItem(0).alias("x"), p.getItem(1).alias("y")))
-        first = F.element_at(pts, 1)
-        last = F.element_at(pts, -1)
-        closed = (first.x == last.x) & (first.y == last.y)
-        return F.when(closed, pts).otherwise(F.concat(pts, F.array(first)))
-
-    return F.transform(_col(coords), lambda part: F.transform(part, ring_points))
+    c = _name(coords)
+    pts = "transform(r, p -> named_struct('x', p[0], 'y', p[1]))"
+    ring = (
+        f"CASE WHEN r[0][0] = r[size(r) - 1][0] AND r[0][1] = r[size(r) - 1][1] THEN {pts}"
+        f" ELSE concat({pts}, array(named_struct('x', r[0][0], 'y', r[0][1]))) END"
+    )
+    return F.expr(f"transform({c}, part -> transform(part, r -> {ring}))")
 
 
 def count_positions(parts) -> Column:
     """Total positions over all rings of a polygon set."""
-    return F.aggregate(
-        _col(parts),
-        F.lit(0),
-        lambda acc, part: acc + F.aggregate(part, F.lit(0), lambda a, r: a + F.size(r)),
-    )
+    c = _name(parts)
+    return F.expr(f"aggregate({c}, 0, (acc, part) -> acc + aggregate(part, 0, (a, r) -> a + size(r)))")

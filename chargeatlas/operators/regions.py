@@ -39,12 +39,12 @@ def classify_shapes(shapes: DataFrame) -> DataFrame:
         .when(F.col("_env").isNull() | F.col("_env.type").isNull(), F.lit("unparsable"))
         .when(~F.col("_env.type").isin(list(POLYGONAL_TYPES)), F.lit("wrong_type"))
         .when(F.col("_coords").isNull(), F.lit("unparsable"))
-        .when(coordinates_usable(F.col("_coords")), F.lit(None).cast("string"))
-        .when(F.size(F.col("_coords")) > 0, F.when(shortest_ring_ok(F.col("_coords")), F.lit("unparsable")).otherwise(F.lit("short_ring")))
+        .when(coordinates_usable("_coords"), F.lit(None).cast("string"))
+        .when(F.size(F.col("_coords")) > 0, F.when(shortest_ring_ok("_coords"), F.lit("unparsable")).otherwise(F.lit("short_ring")))
         .otherwise(F.lit("short_ring"))
     )
     return parsed.withColumn("problem", problem).withColumn(
-        "parts", F.when(F.col("problem").isNull(), close_rings(F.col("_coords")))
+        "parts", F.when(F.col("problem").isNull(), close_rings("_coords"))
     ).drop("_env", "_coords")
 
 
@@ -56,7 +56,7 @@ def parse_regions(shapes: DataFrame) -> DataFrame:
         "code",
         F.col("parts").alias("geometry"),
         F.size("parts").alias("n_parts"),
-        count_positions(F.col("parts")).alias("n_vertices"),
+        count_positions("parts").alias("n_vertices"),
     )
 
 
@@ -84,7 +84,7 @@ def dissolve_regions(shapes: DataFrame) -> DataFrame:
     return feats.groupBy("name").agg(
         F.count(F.lit(1)).cast("int").alias("n_features"),
         F.sum(F.size("parts")).cast("int").alias("n_parts"),
-        F.sum(count_positions(F.col("parts"))).cast("int").alias("n_vertices"),
+        F.sum(count_positions("parts")).cast("int").alias("n_vertices"),
         F.flatten(F.collect_list("parts")).alias("parts"),
     )
 
