@@ -273,3 +273,16 @@ def hydrogen_density(spark: SparkSession, tables_dir: str, filters: dict | None
     shapes = read_region_shapes(spark, tables_dir)
     cells = density_cells(nodes, shapes, focus, distance)
     return cells.select("ix", "iy", "center_lon", "center_lat", "n")
+
+
+def station_density_by_operator(spark: SparkSession, tables_dir: str, focus: str = DEFAULT_FOCUS,
+                                distance: float = DEFAULT_DISTANCE, nx: int = 14, ny: int = 14) -> DataFrame:
+    """The focus zone's density grid split by operator (as written; null is one group)."""
+    poi = read_poi_extract(spark, tables_dir)
+    pts = drop_unlocated(charging_stations(poi, columns=["osm_type", "id", "lon", "lat", "operator"]))
+    cells = _zone_cells(pts, read_region_shapes(spark, tables_dir), focus, distance, nx, ny)
+    return cells.groupBy("operator", "ix", "iy").agg(
+        report_degrees(F.first("center_lon")).alias("center_lon"),
+        report_degrees(F.first("center_lat")).alias("center_lat"),
+        F.count(F.lit(1)).alias("n"),
+    )

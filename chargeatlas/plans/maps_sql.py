@@ -528,3 +528,19 @@ groups AS (SELECT name, min(member) AS group_id FROM reach GROUP BY name)
 SELECT name, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS INTEGER) AS group_size FROM groups
 """
 )
+
+# Focus-zone density grid split by operator.
+STATION_DENSITY_BY_OPERATOR_SQL = (
+    "WITH " + REGION_EDGES_CTE + """,
+stations AS (
+  SELECT DISTINCT ON (osm_type, id) osm_type, id, lon, lat, operator
+  FROM poi_extract WHERE amenity = 'charging_station'
+),
+spts AS (
+  SELECT osm_type || ':' || id AS pkey, osm_type, id, lon, lat, operator FROM stations
+  WHERE lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)
+),""" + _points_inside("spts", _FOCUS) + "," + _points_near("spts", _FOCUS, "100000.0") + ","
+    + _zone_bounds(_FOCUS_PLAIN, "100000.0") + "," + _ZONE_GRID
+    + "\nSELECT operator, ix, iy," + _CELL_CENTERS
+    + ", count(*) AS n FROM cells GROUP BY operator, ix, iy, xmin, xmax, ymin, ymax, wx, wy\n"
+)

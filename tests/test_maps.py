@@ -42,6 +42,7 @@ def test_zone_bounds(spark):
     ("station_bounds", Q.STATION_BOUNDS_SQL),
     ("stations_mercator", Q.STATIONS_MERCATOR_SQL),
     ("hydrogen_density", Q.HYDROGEN_DENSITY_SQL),
+    ("station_density_by_operator", Q.STATION_DENSITY_BY_OPERATOR_SQL),
 ])
 def test_map_jobs_match_brute_force(spark, sf, name, sql):
     d = sf_dir(sf)
