@@ -8,8 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chargeatlas.llm import packing, pivot_simhash, projection_forest, speculative_bpe, token_codes
+from chargeatlas.llm import (
+    blob_ledger, packing, pivot_simhash, projection_forest, rule_forest, speculative_bpe, template_lines, token_codes,
+    weak_quality)
 from chargeatlas.llm.common import scratch_path
 from chargeatlas.session import join_path
 
@@ -48,3 +51,29 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents' tokens packed into training sequences of 2048."""
     return packing.pack(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule statistics of all documents, whether the fixed rules fail them, and whether they are kept."""
+    judged = rule_forest.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def weak_label_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weakly supervised classifier's score and verdict on all documents."""
+    return weak_quality.classify(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents: counts and a digest for the three basic rules, and all spans."""
+    findings, _ = blob_ledger.scan_versions(_table(spark, tables_dir, "documents"))
+    count = lambda rule: F.size(F.filter("spans", lambda s: s.rule == rule)).cast("long").alias(f"n_{rule}")
+    basic = [r.name for r in blob_ledger.BASE_RULES]
+    spans = blob_ledger.spans_text(F.filter("spans", lambda s: s.rule.isin(basic)))
+    return findings.select("doc_id", *map(count, basic), F.sha2(spans.cast("binary"), 256).alias("base_sha256"),
+                           blob_ledger.spans_text(F.col("spans")).alias("spans"))
+
+
+def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without lines whose template recurs across documents."""
+    return template_lines.drop_boilerplate(_table(spark, tables_dir, "documents"))

@@ -54,7 +54,8 @@ def test_encoders_equal_the_library():
 
 def test_small_caches_change_nothing():
     texts = _random_texts(200)
-    assert [WordTokens(WORDS, room=5).encode(t) for t in texts] == [WordTokens(WORDS).encode(t) for t in texts]
+    small, large = WordTokens(WORDS, room=5), WordTokens(WORDS)
+    assert [small.encode(t) for t in texts] == [large.encode(t) for t in texts]
     small = SpeculativeBpe(BYTES, room=5)
     assert [small.encode_batch([t])[0] for t in texts] == SpeculativeBpe(BYTES).encode_batch(texts)
 
