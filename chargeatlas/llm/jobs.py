@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeatlas.llm import (
-    blob_ledger, packing, pivot_simhash, projection_forest, rule_forest, speculative_bpe, template_lines, token_codes,
-    weak_quality)
+    blob_ledger, packing, pivot_simhash, projection_forest, repeat_index, rule_forest, speculative_bpe, template_lines,
+    token_codes, weak_quality)
 from chargeatlas.llm.common import scratch_path
 from chargeatlas.session import join_path
 
@@ -77,3 +77,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without lines whose template recurs across documents."""
     return template_lines.drop_boilerplate(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of all documents without passages of 50 bytes or more that an earlier one has."""
+    return repeat_index.remove_repeats(_table(spark, tables_dir, "documents"))
