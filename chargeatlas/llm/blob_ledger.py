@@ -33,8 +33,9 @@ class Rule(NamedTuple):
 
 BASE_RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
-    Rule("hex", r"[0-9a-f]+", 0, 24),
+    # A run of these characters counts from its first one, so asking for the length at once finds the same spans.
+    Rule("access", r"AKIA[A-Z0-9]{16,}+"),
+    Rule("hex", r"[0-9a-f]{24,}+"),
 )
 #: Key blocks, signed web tokens, hosting tokens, and passwords inside addresses.
 RULES = (

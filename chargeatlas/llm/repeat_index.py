@@ -40,7 +40,7 @@ _FACTORS = _RANDOM.integers(0, 2**63, 6, dtype=np.uint64) * np.uint64(2) + np.ui
 
 
 def pack(array: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(array).tobytes())
+    return zstandard.ZstdCompressor(level=4).compress(np.ascontiguousarray(array).tobytes())
 
 
 def unpack(data: bytes, kind: str) -> np.ndarray:
@@ -256,10 +256,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def find_repeated(table: pa.Table) -> pa.Table:
         codes = [np.frombuffer(c, "<u4") for c in table["codes"].to_pylist()]
-        distinct, counts = np.unique(np.concatenate(codes), return_counts=True)
-        repeated = distinct[counts > 1]
+        _, where, counts = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+        repeated = np.split(counts[where] > 1, np.cumsum([len(c) for c in codes])[:-1])
         return pa.table({"bucket": table["bucket"], "block": table["block"],
-                         "bits": pa.array([np.packbits(np.isin(c, repeated)).tobytes() for c in codes], pa.binary())})
+                         "bits": pa.array([np.packbits(r).tobytes() for r in repeated], pa.binary())})
 
     repeated = (blocks.mapInArrow(send_keys, "bucket int, block long, codes binary")
                 .groupBy("bucket").applyInArrow(find_repeated, "bucket int, block long, bits binary"))

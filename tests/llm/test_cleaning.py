@@ -22,12 +22,10 @@ def _texts():
 
 
 def _plain_scan(text):
-    found = []
-    for rank, rule in enumerate(BASE_RULES):
-        for m in re.finditer(rule.pattern, text or "", re.ASCII):
-            if len(m[rule.group]) >= rule.least:
-                found.append((m.start(), rank, m.end(), rule.name))
-    return sorted(found)
+    """All runs, then those that are long enough."""
+    patterns = [(BASE_RULES[0].pattern, 1, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24)]
+    return sorted((m.start(), rank, m.end(), BASE_RULES[rank].name) for rank, (pattern, group, least) in enumerate(patterns)
+                  for m in re.finditer(pattern, text or "", re.ASCII) if len(m[group]) >= least)
 
 
 def _docs(spark, texts):
