@@ -19,15 +19,30 @@ DIGIT_RUN = "[0-9]+"
 
 TAG_MAP_TYPE = "map<string,string>"
 
+# A number outside JSON strings (second group) after anything else (first group).
+BARE_NUMBER = r'\G((?:[^"0-9\-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
 
 def tags_as_map(tags) -> Column:
     """Parse JSON object text into ``map<string,string>``.
 
-    Each value becomes its text: a JSON string's content, a bare number or literal as Spark's
-    JSON reader renders it, nested objects and arrays as JSON text.  Null, malformed text and
-    JSON that is not an object give null.
+    Each value becomes its text: a JSON string's content, a bare number as written, nested objects
+    and arrays as JSON text.  Null, malformed text (single quotes and trailing text included) and
+    JSON that is not one object give null.  Of a repeated key the first value counts.
     """
-    return F.from_json(_col(tags), TAG_MAP_TYPE)
+    text = _col(tags)
+    # The sign behind the text is only reached if the text closes no bracket that it hasn't opened.
+    parse = lambda t: F.from_json(F.concat(F.lit('{"tags":['), t, F.lit('],"whole":1}')), f"tags array<{TAG_MAP_TYPE}>, whole int",
+                                  {"allowSingleQuotes": "false"})
+    quoted = F.when(text.rlike(r"[:,\[]\s*-?[0-9]"), F.regexp_replace(text, BARE_NUMBER, '$1"$2"')).otherwise(text)
+    first = F.when((F.size(parse(text).tags) == 1) & (parse(text).whole == 1), parse(quoted).tags[0])
+    return F.transform(F.array(first), _first_values)[0]
+
+
+def _first_values(tags: Column) -> Column:
+    keys = F.array_distinct(F.map_keys(tags))
+    return F.when(F.size(keys) == F.size(tags), tags).otherwise(
+        F.map_from_arrays(keys, F.transform(keys, lambda k: F.element_at(F.map_values(tags), F.array_position(F.map_keys(tags), k).cast("int")))))
 
 
 def first_int(value) -> Column:
@@ -42,7 +57,7 @@ def tag_value(tags, key: str) -> Column:
 
 def is_ascii_digits(value) -> Column:
     """True when ``value`` consists only of ASCII digits (and is not empty)."""
-    return _col(value).rlike("^[0-9]+$")
+    return _col(value).rlike(r"\A[0-9]+\z")
 
 
 def tags_without(tags, keys) -> Column:

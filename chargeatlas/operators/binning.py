@@ -138,11 +138,12 @@ def hex_cells(points: DataFrame, extent: Column, gridsize: int = 18, lon: str =
 
 
 def hexbin(points: DataFrame, weight: str | None = None, gridsize: int = 18, min_count: int = 1,
-           lon: str = "lon", lat: str = "lat") -> DataFrame:
+           lon: str = "lon", lat: str = "lat", reducers: dict[str, Column] | None = None) -> DataFrame:
     """Hexagons with at least ``min_count`` points: ``(hx, hy, center_lon, center_lat, n[, total])``.
 
     Points whose coordinate (or weight, when given) is null or not finite are dropped first;
-    the extent comes from the remaining points.  ``total`` is the sum of ``weight``.
+    the extent comes from the remaining points.  ``total`` is the sum of ``weight``; ``reducers`` names further
+    aggregates to take over each hexagon's points.
     """
     cond = is_finite(lon) & is_finite(lat)
     if weight is not None:
@@ -156,6 +157,7 @@ def hexbin(points: DataFrame, weight: str | None = None, gridsize: int = 18, min
             F.count(F.lit(1)).alias("n")]
     if weight is not None:
         aggs.append(F.sum(F.col(weight)).cast("long").alias("total"))
+    aggs += [reducer.alias(name) for name, reducer in (reducers or {}).items()]
     out = cells.groupBy("hx", "hy").agg(*aggs)
     return out.filter(F.col("n") >= min_count)
 

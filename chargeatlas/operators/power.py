@@ -152,13 +152,17 @@ def _power_by_join(tagged: DataFrame, eligible: DataFrame, tag_map: str) -> Data
     return _finish(joined, F.col("_per_plug"), tag_map)
 
 
-def station_power(stations: DataFrame, max_inline_keys: int = MAX_INLINE_KEYS) -> DataFrame:
+def station_power(stations: DataFrame, max_inline_keys: int = MAX_INLINE_KEYS,
+                  tag_rows: DataFrame | None = None) -> DataFrame:
     """The power table: one row per station with capacity, per-plug and total power.
 
-    ``stations`` has ``osm_type, id, lon, lat, name, operator`` and ``tags`` as JSON text.
+    ``stations`` has ``osm_type, id, lon, lat, name, operator`` and ``tags`` as JSON text.  The keys
+    are looked up in ``tag_rows`` if given: the same stations' ``tags``, repeats allowed, so that the
+    search needs no de-duplicated rows.
     """
     tagged = stations.withColumn("tag_map", tags_as_map("tags"))
-    return power_with_keys(tagged, eligible_output_keys(tagged), "tag_map", max_inline_keys)
+    keys_from = tagged if tag_rows is None else tag_rows.select(tags_as_map("tags").alias("tag_map"))
+    return power_with_keys(tagged, eligible_output_keys(keys_from), "tag_map", max_inline_keys)
 
 
 def station_power_from_maps(stations: DataFrame, tag_map: str = "tag_map",

@@ -203,7 +203,9 @@ def _tile_flags(index: DataFrame, tile: float, distance: float) -> DataFrame:
     idx = idx.withColumn("center_inside", F.expr(inside_sql("_cx", "_cy", "ray_edges", "_codd")))
     reach = distance - tile * math.sqrt(0.5) - 1e-6
     full = F.expr(near_any_sql("_cmx", "_cmy", "near_edges", reach)) if distance > 0 and reach > 0 else F.lit(False)
-    idx = idx.withColumn("full_zone", full)
+    # Tiles that no edge crosses are decided by their centre and need no ray edges.
+    idx = idx.withColumn("full_zone", full).withColumn(
+        "ray_edges", F.when(F.col("clear"), F.slice("ray_edges", 1, 0)).otherwise(F.col("ray_edges")))
     return idx.drop("_bx0", "_bx1", "_by0", "_by1", "_cmx", "_cmy", "_cx", "_cy", "_ccross", "_codd")
 
 
@@ -220,11 +222,12 @@ def prepare_index(regions: DataFrame, distance: float, tile: float | None = None
     The index is written as a reliable checkpoint (in ``spark.checkpoint.dir``): its size is
     then measured from the stored rows, the jobs that use it plan against a plain scan, and a
     lost executor re-reads it instead of re-parsing the boundaries.  Beyond ``limit`` edge
-    entries it is not broadcast and the join shuffles on the tile key.
+    entries a sort-merge join on the tile key is asked for, because Spark's own estimate of the
+    edge lists is far too low to keep it from broadcasting them.
     """
     tile = tile or choose_tile(distance)
     stable = build_edge_index(regions, distance, tile).checkpoint(eager=True)
-    return F.broadcast(stable) if index_entries(stable) <= limit else stable
+    return F.broadcast(stable) if index_entries(stable) <= limit else stable.hint("merge")
 
 
 # The predicates below are SQL lambda expressions over the index's edge arrays.  They are built
@@ -299,7 +302,7 @@ def _meets_box_sql(e: str = "e") -> str:
 
 def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0, lon: str = "lon",
                   lat: str = "lat", tile: float | None = None, keep: str = "zone",
-                  parallelism: int | None = None, keep_bounds: bool = False,
+                  keep_bounds: bool = False,
                   index: DataFrame | None = None) -> DataFrame:
     """Point-region pairs: every input column plus ``region`` (the region name) and ``inside``.
 
@@ -312,18 +315,13 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
     region's zone envelope ``zone_xmin, zone_ymin, zone_xmax, zone_ymax`` to each pair.
     ``index`` passes an index already prepared by :func:`prepare_index` for the same regions,
     distance and tile.
-
-    The predicate is CPU-bound while point rows are narrow, so points are first spread
-    round-robin over ``parallelism`` partitions (default: the cluster's default parallelism);
-    size-based partition coalescing would otherwise leave small point sets on one core.
     """
     tile = tile or choose_tile(distance)
     zone = keep in ("zone", "distance") and distance > 0
     if index is None:
         index = prepare_index(regions, distance if zone else 0.0, tile)
     px, py = F.col(lon), F.col(lat)
-    n = parallelism or points.sparkSession.sparkContext.defaultParallelism
-    pts = points.repartition(n).withColumns({"_mx": mercator_x(px), "_my": mercator_y(py)}).withColumns(
+    pts = points.withColumns({"_mx": mercator_x(px), "_my": mercator_y(py)}).withColumns(
         {"tx": _tile_of(F.col("_mx"), tile), "ty": _tile_of(F.col("_my"), tile)}
     )
     joined = pts.join(index.withColumnRenamed("name", "region"), ["tx", "ty"])
@@ -456,7 +454,7 @@ def reach_pairs(sources: DataFrame, targets: DataFrame, distance: float, tile: f
     return by_vertex.unionByName(by_edge).distinct()
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Connected components by iterative min-label propagation: ``(name, group_id)``.
 
     ``nodes`` has ``name``; ``links`` has ``a, b`` (either direction).  Each round every node
@@ -467,11 +465,10 @@ def connected_groups(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000)
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint(eager=True)
     labels = nodes.select("name", F.col("name").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("name", "b"), "b").select(F.col("a").alias("name"), "label")
         new = labels.unionByName(offers).groupBy("name").agg(F.min("label").alias("label")).checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "name").filter(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
-            break
-    return labels.select("name", F.col("label").alias("group_id"))
+            return labels.select("name", F.col("label").alias("group_id"))

@@ -109,6 +109,16 @@ def power_hexbin(spark: SparkSession, tables_dir: str, focus: str = DEFAULT_FOCU
     return hexbin(pts, "total_power_kw", gridsize).select("hx", "hy", "center_lon", "center_lat", "n", "total")
 
 
+def hexbin_site_dominance(spark: SparkSession, tables_dir: str, focus: str = DEFAULT_FOCUS,
+                          distance: float = DEFAULT_DISTANCE, gridsize: int = 18) -> DataFrame:
+    """Power hexagons under several reducers, to show where installed power hangs on a single site."""
+    t = F.col("total_power_kw")
+    hexes = hexbin(_zone_power_points(spark, tables_dir, focus, distance), "total_power_kw", gridsize,
+                   reducers={"mean_kw": F.avg(t), "median_kw": F.median(t), "max_kw": F.max(t).cast("long")})
+    return hexes.select("hx", "hy", "center_lon", "center_lat", "n", "total", "mean_kw", "median_kw", "max_kw",
+                        F.when(F.col("total") != 0, F.col("max_kw") / F.col("total")).alias("top_share"))
+
+
 def hexbin_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Power hexagons with a 0-to-1 colour intensity of their summed power."""
     hexes = power_hexbin(spark, tables_dir)
@@ -212,7 +222,7 @@ def zone_counts_by_distance(spark: SparkSession, tables_dir: str, focus: str = D
 
 
 def approx_zone_station_count(spark: SparkSession, tables_dir: str, distance: float = DEFAULT_DISTANCE,
-                              rsd: float = 0.02) -> DataFrame:
+                              rsd: float = 0.005) -> DataFrame:
     """Estimated distinct stations per region zone (HyperLogLog++, relative error ``rsd``)."""
     zone = zone_membership(spark, tables_dir, distance)
     return zone.groupBy("name").agg(

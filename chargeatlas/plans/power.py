@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeatlas.operators.power import POWER_COLUMNS, station_power as derive_power
-from chargeatlas.operators.stations import charging_stations
+from chargeatlas.operators.stations import CHARGING_STATION, charging_stations, filter_amenity
 from chargeatlas.session import work_dir
 from chargeatlas.sources.sinks import write_table
 from chargeatlas.sources.tables import read_parquet, read_poi_extract
@@ -89,7 +89,8 @@ def stations_of_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compute_station_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The power table as a lazy plan, without writing it."""
-    return derive_power(stations_of_extract(spark, tables_dir))
+    tag_rows = filter_amenity(read_poi_extract(spark, tables_dir), [CHARGING_STATION]).select("tags")
+    return derive_power(stations_of_extract(spark, tables_dir), tag_rows=tag_rows)
 
 
 def run_station_power(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

@@ -262,16 +262,12 @@ def tag_value_types(stations: DataFrame) -> DataFrame:
     )
 
 
-# Largest key set turned into a struct schema on the driver.
-MAX_STRUCT_FIELDS = 10_000
 _DDL_TYPES = {"VOID": "STRING", "VARIANT": "STRING"}
 
 
-def tag_struct_schema(types: DataFrame, max_fields: int = MAX_STRUCT_FIELDS) -> str:
+def tag_struct_schema(types: DataFrame) -> str:
     """DDL ``struct<...>`` for reading tags as a record, one field per key (sorted)."""
-    rows = types.select("key", "value_type").limit(max_fields + 1).collect()
-    if len(rows) > max_fields:
-        raise ValueError(f"more than {max_fields} tag keys; read tags as a map instead")
+    rows = types.select("key", "value_type").collect()
     fields = []
     for r in sorted(rows, key=lambda r: r.key):
         t = _DDL_TYPES.get(r.value_type, r.value_type.replace("OBJECT<", "STRUCT<"))
@@ -285,6 +281,33 @@ def tags_as_struct(stations: DataFrame) -> DataFrame:
     return stations.withColumn("tag_struct", F.from_json("tags", schema))
 
 
+def tag_records(stations: DataFrame) -> DataFrame:
+    """``osm_type, id, record``: each station's tags as one struct with a typed field per key.
+
+    A field is ``bigint``, ``double`` or ``boolean`` if all its values over all stations are bare
+    values of that kind, else ``string`` with bare values as written.  The record is null for null or
+    invalid tags.
+    """
+    tagged = stations.select("osm_type", "id", "tags", tags_as_map("tags").alias("tag_map"))
+    values = tagged.where("tag_map is not null").select(F.explode(F.from_json("tags", "map<string,variant>")).alias("key", "value"), "tag_map")
+    text, kind = F.col("tag_map")[F.col("key")], F.schema_of_variant("value")
+    integer = (kind.isin("BIGINT", "LONG") | kind.startswith("DECIMAL")) & text.rlike(r"\A-?[0-9]+\z") & text.try_cast("long").isNotNull()
+    number = kind.isin("BIGINT", "LONG", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    types = values.where(kind != "VOID").groupBy("key").agg(
+        F.when(F.every(integer), "bigint").when(F.every(number), "double").when(F.every(kind == "BOOLEAN"), "boolean")
+        .otherwise("string").alias("type"))
+    # The record has one field per key, so the keys must fit into a schema anyway.
+    fields = [F.col("tag_map").getItem(r["key"]).cast(r["type"]).alias(r["key"]) for r in types.orderBy("key").collect()]
+    record = F.struct(*fields) if fields else F.from_json(F.lit("{}"), "struct<none:string>")
+    return tagged.select("osm_type", "id", F.when(F.col("tag_map").isNotNull(), record).alias("record"))
+
+
+def station_tag_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's tags as one typed record, given as JSON text without its null fields."""
+    records = tag_records(stations_of_extract(spark, tables_dir))
+    return records.select("osm_type", "id", F.to_json("record").alias("record"))
+
+
 def tag_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred value type per tag key over all station tag objects."""
     return tag_value_types(stations_of_extract(spark, tables_dir))

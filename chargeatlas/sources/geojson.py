@@ -15,6 +15,11 @@ _COLLECTION = (
 )
 
 
+def features_of_texts(files: DataFrame) -> DataFrame:
+    """``properties`` and ``geometry`` (GeoJSON text) of each feature in the string column ``content``."""
+    return files.select(F.inline(F.from_json("content", _COLLECTION).getField("features"))).select("properties", "geometry")
+
+
 def read_regions(spark: SparkSession, path: str, name_property: str = "name",
                  code_property: str = "code") -> DataFrame:
     """One row per feature of the FeatureCollection file(s) at ``path``."""

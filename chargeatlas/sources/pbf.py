@@ -25,6 +25,7 @@ import glob
 import os
 import struct
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -318,6 +319,41 @@ def read_block(ref: BlockRef) -> pa.RecordBatch:
         return decode_block(_blob_bytes(fh.read(ref.size)))
 
 
+def whole_blocks(content: bytes) -> Iterator[bytes]:
+    """The data blocks of a file's bytes; a last block that is cut short is left out."""
+    pos = 0
+    while pos + 4 <= len(content):
+        (size,) = struct.unpack_from(">I", content, pos)
+        if pos + 4 + size > len(content):
+            return
+        header = MESSAGES["BlobHeader"].FromString(content[pos + 4:pos + 4 + size])
+        body, pos = pos + 4 + size, pos + 4 + size + header.datasize
+        if header.type == "OSMData" and pos <= len(content):
+            yield _blob_bytes(content[body:pos])
+
+
+def read_contents(files: DataFrame, filters: dict[str, list[str]]) -> DataFrame:
+    """Elements of PBF files held in the binary column ``content``.
+
+    Only elements with a listed tag value keep their tags and position.  The others come as bare
+    versions, so that a later version without the tag still hides an earlier one with it.
+    """
+    names = ["element_type", "id", "version", "ts", "visible", "lon", "lat", "tags"]
+    wanted = {k: frozenset(v) for k, v in filters.items()}
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                for block in whole_blocks(content.as_py()):
+                    rows = decode_block(block).select(names)
+                    match = pa.array([i if any(k in wanted and v in wanted[k] for k, v in tags or ()) else None
+                                      for i, tags in enumerate(rows["tags"].to_pylist())], pa.int64())
+                    yield pa.RecordBatch.from_arrays([*(rows[c] for c in names[:5]), *(rows[c].take(match) for c in names[5:])], names=names)
+
+    return files.select("content").mapInArrow(
+        decode, "element_type string, id long, version int, ts timestamp, visible boolean, lon double, lat double, tags map<string,string>")
+
+
 # ----------------------------------------------------------------------------- data source
 
 
