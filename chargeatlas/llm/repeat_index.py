@@ -33,6 +33,7 @@ from chargeatlas.llm.common import batch_of, stored, whole_texts
 WINDOW, SEED, LONGEST = 50, 24, 32  # bytes in a window and a seed, windows in a string
 BLOCK_BYTES = 2_000_000
 WIDTH = WINDOW + LONGEST - 1
+RECORD = -(-(WIDTH + 1) // 8) * 8  # a string, its number of windows, and zeros up to whole words
 
 _RANDOM = np.random.default_rng(2024)
 _LETTERS = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
@@ -47,6 +48,16 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
 
 
+def distinct_records(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of each distinct record, and for each row which of them it is."""
+    words = records.view("<u8")
+    hashes = ((words ^ words >> np.uint64(29)) * _LETTERS[:words.shape[1]]).sum(axis=1)
+    _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+    if not (words[one][which] == words).all():  # two records share a hash
+        _, one, which = np.unique(records.view(f"V{RECORD}").ravel(), return_index=True, return_inverse=True)
+    return one, which
+
+
 def seed_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``SEED`` bytes at each place, built up from halves."""
     join = lambda a, b, gap, factor: a[:len(b) - gap] * factor + b[gap:]
@@ -99,17 +110,17 @@ class Block:
         for b, bits in repeated.items():
             start, end = np.searchsorted(bucket, [b, b + 1])
             flags[start:end] = np.unpackbits(bits, count=end - start)
-        order = np.lexsort((self.doc, self.keys))
+        order = np.argsort(self.keys, kind="stable")  # documents stay in order
         k, d = self.keys[order], self.doc[order]
         here = np.unique(k[1:][(k[1:] == k[:-1]) & (d[1:] != d[:-1])])
         chosen = np.isin(self.keys, np.concatenate([keys[flags], here]))
         self.first, self.count, self.keys, self.doc = (x[chosen] for x in (self.first, self.count, self.keys, self.doc))
         size = self.count + WINDOW - 1
         padded = np.concatenate([self.data, np.zeros(WIDTH, np.uint8)])
-        records = np.zeros((len(size), WIDTH + 1), np.uint8)
+        records = np.zeros((len(size), RECORD), np.uint8)
         records[:, :WIDTH] = np.where(np.arange(WIDTH) < size[:, None], padded[self.first[:, None] + np.arange(WIDTH)], 0)
         records[:, WIDTH] = self.count
-        _, one, self.string = np.unique(records.view(f"V{WIDTH + 1}").ravel(), return_index=True, return_inverse=True)
+        one, self.string = distinct_records(records)
         self.string_keys, self.records = self.keys[one], records[one]
         self.string_docs = np.full(len(one), np.iinfo(np.int64).max)
         np.minimum.at(self.string_docs, self.string, self.ids[self.doc])
@@ -189,7 +200,7 @@ class RunIndex:
 
 def earliest_documents(keys: np.ndarray, records: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Smallest document for each window of each record, over all records of the same key."""
-    _, one, string = np.unique(records.view(f"V{WIDTH + 1}").ravel(), return_index=True, return_inverse=True)
+    one, string = distinct_records(records)
     first = np.full(len(one), np.iinfo(np.int64).max)
     np.minimum.at(first, string, docs)
     order = np.argsort(keys[one], kind="stable")
@@ -286,7 +297,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         keys, docs_, records = ([unpack(x, kind) for x in table[c].to_pylist()] for c, kind in (("keys", "<u8"), ("docs", "<i8"), ("records", "u1")))
-        records = [r.reshape(-1, WIDTH + 1) for r in records]
+        records = [r.reshape(-1, RECORD) for r in records]
         earliest = earliest_documents(np.concatenate(keys), np.concatenate(records), np.concatenate(docs_))
         ends = np.cumsum([int(r[:, WIDTH].sum(dtype=np.int64)) for r in records])
         return pa.table({"bucket": table["bucket"], "block": table["block"],
