@@ -115,7 +115,8 @@ def _abusive_stems(docs: DataFrame, labels: DataFrame, labelled_rows: int) -> fr
                 yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([toxic] * len(counts), pa.int32()),
                                                   pa.array(list(counts.values()), pa.int64())], names=["stem", "toxic", "n"])
 
-    known = whole_texts(docs).join(chosen, "doc_id").mapInArrow(emit, "stem string, toxic int, n long")
+    # At most labelled_rows ids, so texts stay where they are read.
+    known = whole_texts(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(emit, "stem string, toxic int, n long")
     by_stem = known.groupBy("stem").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"), F.sum("n").alias("all"))
     # A stem counts in 5 of the sampled documents at least, so the sample bounds the list.
     return frozenset(r["stem"] for r in by_stem.where("bad >= 5 and bad >= 0.95 * all").select("stem").collect())
@@ -156,7 +157,7 @@ def classify(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, tr
             rows = [featured(t) for t in batch["text"].to_pylist()]
             yield batch_of(featured_schema, [batch["pattern"], [r[0] for r in rows], [r[1] for r in rows]])
 
-    sample = texts.join(training, "doc_id").mapInArrow(describe, "pattern string, columns array<int>, values array<float>").toPandas()
+    sample = texts.join(F.broadcast(training), "doc_id").mapInArrow(describe, "pattern string, columns array<int>, values array<float>").toPandas()
     scorer = HashedScorer(np.repeat(np.arange(len(sample)), sample["columns"].map(len)), np.concatenate(sample["columns"]),
                           np.concatenate(sample["values"]), sample["pattern"].map(reject).to_numpy())
     scored_schema = pa.schema([("doc_id", pa.int64()), ("reject_score", pa.float64()), ("kept", pa.bool_())])
