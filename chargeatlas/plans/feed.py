@@ -20,6 +20,7 @@ from chargeatlas.session import work_dir
 from chargeatlas.sources.schemas import OSM_ELEMENTS_SCHEMA
 from chargeatlas.sources.sinks import write_pois, write_table
 from chargeatlas.sources.tables import read_declared, read_osm_elements, table_path
+from chargeatlas.streaming.jobs import stream_current_elements
 
 CHARGING_STATION = "charging_station"
 # Moment of the default historical station table (UTC).
@@ -60,15 +61,10 @@ def load_element_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_element_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state table: one row per live element at its highest version.
 
-    Maintained as an upsert table by :mod:`chargeatlas.streaming.state`: each run merges the
-    whole feed as the next batch, so rows added to the feed since the last run are taken in,
-    and rerunning on the same feed changes nothing (merging is by version).
+    Maintained as an upsert table: each run merges the feed files that arrived since the last one,
+    so a rerun on the same feed reads and writes nothing.
     """
-    from chargeatlas.streaming.state import ElementStateTable
-
-    table = ElementStateTable(work_dir(spark, "merge_element_versions", tables_dir))
-    table.apply(spark, feed(spark, tables_dir))
-    return table.current(spark, table.committed)
+    return stream_current_elements(spark, tables_dir, root=work_dir(spark, "merge_element_versions", tables_dir))
 
 
 def current_stations(spark: SparkSession, tables_dir: str, at_most=None, before=None) -> DataFrame:

@@ -13,13 +13,14 @@ from chargeatlas.operators.power import station_power as derive_power
 from chargeatlas.operators.regions import DEFAULT_DISTANCE, DEFAULT_FOCUS
 from chargeatlas.operators.spatial import locate_points, regions_named
 from chargeatlas.operators.stations import drop_unlocated, filter_amenity, is_finite
-from chargeatlas.plans.feed import feed, run_extract_stations
+from chargeatlas.plans.feed import run_extract_stations
 from chargeatlas.plans.maps import density_cells
 from chargeatlas.plans.power import quality_checks
 from chargeatlas.session import join_path, work_dir
 from chargeatlas.sources.schemas import STATION_POWER_SCHEMA
 from chargeatlas.sources.sinks import write_table
-from chargeatlas.sources.tables import read_region_shapes
+from chargeatlas.sources.tables import read_region_shapes, table_path
+from chargeatlas.streaming.jobs import feed_stream, run_to_end
 from chargeatlas.streaming.state import StationPowerTable
 
 # Arrival windows used to feed the upsert job: rows before 2019, 2019-2022, and from 2023 (UTC).
@@ -41,12 +42,18 @@ def upsert_station_power(spark: SparkSession, tables_dir: str, root: str | None
     """Merge the feed into the station power table window by window and return the table.
 
     Each window is an upsert: changed stations are replaced or deleted, and stations whose
-    eligible output keys changed are recomputed.  Windows are applied as the table's next
-    batches, so a rerun merges rows it has seen (changing nothing) and takes in new ones.
+    eligible output keys changed are recomputed.  Only feed files that arrived since the last run
+    are read; a run that was stopped goes on after its last committed window.
     """
-    table = StationPowerTable(root or work_dir(spark, "upsert_station_power", tables_dir))
-    for batch in feed_batches(feed(spark, tables_dir)):
-        table.apply(spark, batch, table.next_batch(spark))
+    root = root or work_dir(spark, "upsert_station_power", tables_dir)
+    table = StationPowerTable(join_path(root, "table"))
+
+    def apply_windows(arrived: DataFrame, epoch: int) -> None:
+        windows = feed_batches(arrived)
+        for i, window in enumerate(windows):
+            table.apply(spark, window, epoch * len(windows) + i)
+
+    run_to_end(feed_stream(spark, table_path(tables_dir, "osm_elements")), apply_windows, join_path(root, "checkpoint"))
     return table.power(spark)
 
 

@@ -91,7 +91,24 @@ def test_upsert_equals_full_recompute_and_reruns(spark, tmp_path):
     root = str(tmp_path / "u")
     first = rows_of(U.upsert_station_power(spark, d, root=root))
     assert first == rows_of(FD.elements_station_power(spark, d))
+    written = sorted(os.walk(root))
     assert rows_of(U.upsert_station_power(spark, d, root=root)) == first
+    assert sorted(os.walk(root)) == written  # nothing new arrived, so nothing is written
+
+
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_stop_before_the_commit_marker(spark, tmp_path, monkeypatch, compact_every):
+    windows = U.feed_batches(FD.feed(spark, sf_dir("odd")))
+    table = StationPowerTable(str(tmp_path / "s"), compact_every)
+    table.apply(spark, windows[0], 0)
+    before = rows_of(table.power(spark))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(StationPowerTable, "commit", lambda *_: None)
+        table.apply(spark, windows[1], 1)
+    assert rows_of(table.power(spark)) == before
+    for i, window in enumerate(windows):
+        assert table.apply(spark, window, i) == (i > 0)
+    assert rows_of(table.power(spark)) == rows_of(FD.elements_station_power(spark, sf_dir("odd")))
 
 
 def test_eligibility_change_revises_untouched_rows(spark, tmp_path):
