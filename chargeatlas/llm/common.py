@@ -34,6 +34,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows of a stored table: those whose ``key`` hashes lowest.
+
+    Rows far above the expected bound are left out before the sort, so that what the sort gathers
+    depends on ``rows`` and not on the size of the table.
+    """
+    order, total = F.xxhash64(key), df.count()
+    share = (2 * rows + 1000) / max(total, 1)
+    if share < 1:
+        df = df.where(order < int((share - 0.5) * 2**64))
+    return df.orderBy(order, key).limit(rows)
+
+
 def batch_of(schema: pa.Schema, columns: Iterable) -> pa.RecordBatch:
     """An Arrow batch of ``schema`` from one sequence per column."""
     return pa.RecordBatch.from_arrays(

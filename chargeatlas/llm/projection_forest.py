@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.llm.common import batch_of, stored
+from chargeatlas.llm.common import batch_of, hashed_sample, stored
 from chargeatlas.llm.components import components
 
 
@@ -80,7 +80,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.98, trees: int = 6, le
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("label").isNotNull() & F.col("embedding").isNotNull()).where(finite & F.exists("embedding", lambda x: x != 0))
     distinct = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_vec"), F.count("*").alias("copies")), "vectors")
-    sample = distinct.orderBy(F.xxhash64("first_vec"), "first_vec").select("embedding").limit(sample_rows).toPandas()["embedding"]
+    sample = hashed_sample(distinct, "first_vec", sample_rows).select("embedding").toPandas()["embedding"]
     none = F.lit(0).cast("long")
     if not len(sample):
         return rows.select("vec_id", none.alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.llm.common import batch_of, stored, whole_texts
+from chargeatlas.llm.common import batch_of, hashed_sample, stored, whole_texts
 from chargeatlas.llm.text_statistics import TextStatistics, text_statistics
 
 BINS = 2000
@@ -104,7 +104,7 @@ def judge(docs: DataFrame, labels: DataFrame, trees: int = 100, rows_per_tree: i
     quality = labels.where("quality in (0, 1)").select("doc_id", "quality")
     good = counts.where("not base_failed").join(quality.where("quality = 1"), "doc_id", "left_semi")
     crowd, everything = (_shares({c: pdf[c].to_numpy() for c in TextStatistics._fields}) for pdf in (
-        part.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trees * rows_per_tree).toPandas() for part in (good, counts.where("not base_failed"))))
+        hashed_sample(part, "doc_id", trees * rows_per_tree).toPandas() for part in (good, counts.where("not base_failed"))))
     if not len(crowd):
         return counts.withColumns({"anomaly": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
     forest = IsolationForest(crowd, everything, trees, rows_per_tree, seed)

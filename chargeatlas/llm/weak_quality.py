@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.llm.common import batch_of, stored, whole_texts
+from chargeatlas.llm.common import batch_of, hashed_sample, stored, whole_texts
 from chargeatlas.llm.text_statistics import text_statistics
 
 SLOTS = 1 << 16
@@ -105,7 +105,8 @@ class HashedScorer:
 
 def _abusive_stems(docs: DataFrame, labels: DataFrame, labelled_rows: int) -> frozenset[str]:
     """Stems with at least 95 % of their labelled documents toxic, and at least 5 of them."""
-    chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
+    chosen = hashed_sample(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id", labelled_rows)
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
@@ -145,7 +146,7 @@ def classify(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, tr
     model = VoteModel(np.array([[int(v) for v in r["pattern"]] for r in counted]), np.array([r["count"] for r in counted], float))
     reject = {r["pattern"]: p for r, p in zip(counted, model.reject.tolist())}
 
-    training = voted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
+    training = hashed_sample(voted, "doc_id", training_rows)
     featured_schema = pa.schema([("pattern", pa.string()), ("columns", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))])
 
     def featured(text: str) -> tuple[np.ndarray, np.ndarray]:
