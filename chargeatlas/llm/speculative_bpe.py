@@ -26,6 +26,7 @@ from chargeatlas.llm.common import batch_of, latin_classes, whole_texts
 
 NEVER = np.int64(1) << 40
 NO_MERGE = 1 << 60
+HEAD = 4  # first bytes of a token by which its longest match is bounded
 
 _ENCODED = "doc_id long, ids binary"
 
@@ -81,9 +82,10 @@ class SpeculativeBpe:
             stable[k] = ok and stable[self._left[k]] and stable[self._right[k]]
         self._ids = {self.token_bytes[i]: i for i in vocab.values() if stable[i]}
         self._single = [self._ids[bytes([b])] for b in range(256)]
-        self._reach: dict[bytes, int] = {}  # length of the longest token that starts with these two bytes
+        self._reach: dict[bytes, int] = {}  # length of the longest token that starts with these ``HEAD`` bytes; others are shorter
         for token in self._ids:
-            self._reach[token[:2]] = max(self._reach.get(token[:2], 1), len(token))
+            if len(token) >= HEAD:
+                self._reach[token[:HEAD]] = max(self._reach.get(token[:HEAD], HEAD), len(token))
 
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for token, i in self._special.items():
@@ -123,9 +125,9 @@ class SpeculativeBpe:
 
     def guess(self, word: bytes) -> list[int]:
         """Greedy longest match."""
-        ids, found, at, n = self._ids, [], 0, len(word)
+        ids, reach, found, at, n = self._ids, self._reach, [], 0, len(word)
         while at < n:
-            end = min(n, at + self._reach.get(word[at:at + 2], 1))
+            end = min(n, at + reach.get(word[at:at + HEAD], HEAD - 1))
             while (token := ids.get(word[at:end])) is None:
                 end -= 1
             found.append(token)
