@@ -220,6 +220,26 @@ def station_edit_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def operator_reliability(spark: SparkSession, tables_dir: str, stale_days: int = 730) -> DataFrame:
+    """Per operator: stations it ever had, those still there, the share removed and those long unedited.
+
+    A station belongs to the operator named by its highest version as a station. It is stale if its
+    current version is more than ``stale_days`` older than the newest row of the feed.
+    """
+    f = feed(spark, tables_dir)
+    is_station = V.amenity_is(CHARGING_STATION)
+    ever = f.filter(F.col("visible") & is_station).groupBy(*V.ELEMENT_KEY).agg(
+        F.max(F.struct("version", F.col("tags").getItem("operator").alias("operator"))).alias("last"))
+    current = V.current_where(f.select(*V.VERSION_KEY, "ts", "visible", "tags"), is_station).select(
+        *V.ELEMENT_KEY, F.unix_micros("ts").alias("edited"), F.lit(True).alias("is_current"))
+    newest = f.agg(F.unix_micros(F.max("ts"))).scalar()
+    stale = F.col("edited") < newest - F.lit(stale_days * 86_400_000_000)
+    counts = ever.join(current, V.ELEMENT_KEY, "left").groupBy(F.col("last.operator").alias("operator")).agg(
+        F.count(F.lit(1)).alias("n_ever"), F.count("is_current").alias("n_current"), F.count_if(stale).alias("n_stale"))
+    return counts.select("operator", "n_ever", "n_current",
+                         ((F.col("n_ever") - F.col("n_current")) / F.col("n_ever")).alias("removed_share"), "n_stale")
+
+
 def element_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per element type: rows, elements, live and deleted, highest version, late rows, time span."""
     return V.version_profile(feed(spark, tables_dir).select("element_type", "id", "version", "ts", "visible"))

@@ -171,3 +171,15 @@ SELECT s.osm_type, s.id, s.lon, s.lat,
        s.name, s.operator
 FROM st s LEFT JOIN outs o ON s.osm_type = o.osm_type AND s.id = o.id
 """
+
+# Per operator: stations ever, now, removed, and unedited for 730 days before the newest row.
+OPERATOR_RELIABILITY_SQL = "WITH " + _VERSIONS_CTE + """,
+ever AS (
+  SELECT element_type, id, arg_max({'operator': tags['operator']}, version).operator AS operator
+  FROM d WHERE visible AND tags['amenity'] = 'charging_station' GROUP BY element_type, id
+),
+now AS (SELECT element_type, id, ts FROM ranked WHERE rn = 1 AND visible AND tags['amenity'] = 'charging_station')
+SELECT operator, count(*) AS n_ever, count(now.id) AS n_current, (count(*) - count(now.id)) / count(*) AS removed_share,
+       count(*) FILTER (WHERE epoch_us(now.ts) < (SELECT epoch_us(max(ts)) FROM osm_elements) - 730 * 86400000000) AS n_stale
+FROM ever LEFT JOIN now USING (element_type, id) GROUP BY operator
+"""

@@ -14,6 +14,7 @@ from tests.conftest import assert_same, rows_of, sf_dir, sql_rows
     ("station_changes", Q.STATION_CHANGES_SQL),
     ("monthly_station_counts", Q.MONTHLY_STATION_COUNTS_SQL),
     ("station_edit_activity", Q.STATION_EDIT_ACTIVITY_SQL),
+    ("operator_reliability", Q.OPERATOR_RELIABILITY_SQL),
     ("element_version_stats", Q.ELEMENT_VERSION_STATS_SQL),
     ("validate_element_feed", Q.VALIDATE_ELEMENT_FEED_SQL),
     ("hydrogen_refuelling_points", Q.HYDROGEN_REFUELLING_POINTS_SQL),
