@@ -6,6 +6,8 @@ towards power, plug types, how raw texts parse as numbers, and which extract row
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -350,10 +352,12 @@ def approx_top_operators(spark: SparkSession, tables_dir: str, support: float =
 def heavy_hitters(df: DataFrame, col: str, support: float) -> DataFrame:
     """Values of ``col`` holding at least ``support`` of all rows: ``(col, n_est)``.
 
-    One aggregation pass with map-side partial counts: each task ships one row per distinct
-    value it saw, so a value holding a third of all rows costs one row per task.  Counts are
-    exact, which is within any estimate tolerance; the total is a scalar subquery.
+    One pass with a frequent-items sketch of fixed size, so the number of distinct values doesn't
+    matter. Estimates never fall below the exact count; with room for ``100 / support`` values
+    they exceed it by less than a tenth of ``support`` of all rows.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n_est"))
-    total = df.agg(F.count(F.lit(1)).alias("t")).scalar()
-    return counts.filter(F.col("n_est") >= total * F.lit(float(support)))
+    k, room = math.ceil(2 / support), math.ceil(100 / support)
+    sketch = F.call_function("approx_top_k", F.col(col), F.lit(k), F.lit(room))
+    top = df.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top")).select("total", F.explode("top").alias("t"))
+    return top.filter(F.col("t.count") >= F.col("total") * F.lit(float(support))).select(
+        F.col("t.item").alias(col), F.col("t.count").alias("n_est"))

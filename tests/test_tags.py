@@ -75,3 +75,14 @@ def test_tag_types_merge_number_and_text(spark):
     assert types == {"a": "STRING", "b": "VARIANT"}
     rec = TG.tags_as_struct(st).select("tag_struct.a").collect()
     assert sorted(r.a for r in rec if r.a) == ["x", "y"]
+
+
+def test_frequent_values_among_very_many(spark):
+    n = 200_000
+    value = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 50 == 1, "warm").otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, n, 1, 6).select(value.alias("operator"))
+    exact = {r["operator"]: r["count"] for r in rows.where("operator in ('hot', 'warm')").groupBy("operator").count().collect()}
+    got = {r["operator"]: r["n_est"] for r in TG.heavy_hitters(rows, "operator", 0.01).collect()}
+    assert got.keys() == exact.keys()
+    assert all(0 <= got[k] - exact[k] <= 0.001 * n for k in got)
+    assert TG.heavy_hitters(rows.limit(0), "operator", 0.01).count() == 0
