@@ -3,9 +3,9 @@
 Lines are parsed as a log parser's fixed-depth tree does: by word count, then by the leading words, then by
 the rest, where words that hold a digit, ``@`` or ``/`` are variable fields and count as equal. A line's
 template is its path in that tree. A template is boilerplate if it stands in at least ``min_places``
-documents between different neighbours; copies of one document have the same neighbours and count once, so
-copied prose isn't taken for boilerplate. Boilerplate stays in the first document that has it and goes
-from all others.
+documents, wherever it stands in them. Copies and near copies of a document count once, so copied prose isn't
+taken for boilerplate; near copies are found by min-hashes of three-word shingles. Boilerplate stays in the
+first document that has it and goes from all others.
 
 Null texts stay null; blank lines and lines of fewer than ``min_words`` words always stay. All work is done
 by Spark's own functions.
@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.llm.common import stored
+from chargeatlas.llm.components import components
 
 LEADING = 3
+BANDS, BAND_SIZE = 4, 8
 _FIELD = r"(?<![^ \t\r\f\x0B])[^ \t\r\f\x0B0-9@/]*+[0-9@/][^ \t\r\f\x0B]*+"
 
 
@@ -32,16 +34,29 @@ def _long_enough(line: Column, min_words: int) -> Column:
     return line.rlike(r"^[ \t\r\f\x0B]*+(?:[^ \t\r\f\x0B]++[ \t\r\f\x0B]*+){%d}" % min_words)
 
 
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``copy_group`` of each document with a text.
+
+    Documents are linked if all min-hashes of a band are equal: nearly always if they share 95 % of their
+    shingles, and one pair in 60 if they share half of them.
+    """
+    words = F.split("text", r"\s+")
+    shingles = F.arrays_zip(words.alias("a"), F.slice(words, 2, 1 << 30).alias("b"), F.slice(words, 3, 1 << 30).alias("c"))
+    hashed = docs.select("doc_id", F.explode(shingles).alias("s")).select("doc_id", F.xxhash64("s.a", "s.b", "s.c").alias("hash"))
+    # Each mask puts the hashes in another order, so each minimum picks another shingle.
+    n = BANDS * BAND_SIZE
+    lowest = hashed.groupBy("doc_id").agg(*[F.min(F.col("hash").bitwiseXOR(F.lit((i << 64) // n - (1 << 63)))).alias(f"m{i}") for i in range(n)])
+    bands = [F.xxhash64(F.lit(b), *[f"m{i}" for i in range(b, n, BANDS)]) for b in range(BANDS)]
+    sketches = stored(lowest.select("doc_id", bands[0].alias("band"), F.array(*bands[1:]).alias("others")), "sketches")
+    groups = stored(components(sketches.select(F.col("band").alias("a"), F.explode("others").alias("b"))).toDF("band", "copy_group"), "copy-groups")
+    return sketches.join(groups, "band").select("doc_id", "copy_group")
+
+
 def drop_boilerplate(docs: DataFrame, min_places: int = 10, min_words: int = 2) -> DataFrame:
     """``docs`` without boilerplate lines, with ``n_lines`` and ``n_dropped``; other columns stay as they are."""
     templates = F.transform(F.split("text", "\n", -1), lambda x: F.when(_long_enough(x, min_words), template(x)))
-    each = docs.select("doc_id", templates.alias("t")).select("doc_id", F.posexplode(F.arrays_zip(
-        F.col("t").alias("template"), F.concat(F.array(F.lit(None).cast("long")), "t").alias("before"),
-        F.slice("t", 2, 1 << 30).alias("after"))).alias("at", "line"))
-    first = F.min(F.struct("at", F.xxhash64("line.before", "line.after").alias("place")))
-    lines = stored(each.where("line.template is not null").groupBy("doc_id", F.col("line.template").alias("template"))
-                   .agg(first.alias("first")).select("doc_id", "template", "first.place"), "lines")
-    places = lines.groupBy("template", "place").agg(F.min("doc_id").alias("doc_id"))
+    lines = stored(docs.select("doc_id", F.explode(F.array_distinct(F.filter(templates, F.isnotnull))).alias("template")), "lines")
+    places = lines.join(copy_groups(docs), "doc_id").groupBy("template", "copy_group").agg(F.min("doc_id").alias("doc_id"))
     recurring = stored(places.groupBy("template").agg(F.count("*").alias("places"), F.min("doc_id").alias("first_doc"))
                        .where(F.col("places") >= min_places).drop("places"), "boilerplate")
     extra = (lines.join(recurring, "template").where("doc_id <> first_doc")

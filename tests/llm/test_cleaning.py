@@ -74,6 +74,25 @@ def test_boilerplate_goes_and_copied_prose_stays(spark):
     assert drop_boilerplate(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_boilerplate_goes_wherever_it_stands(spark):
+    pick = random.Random(4)
+    prose = lambda: " ".join(pick.choice(["lora", "miden", "tasil", "remor", "suta"]) for _ in range(12))
+    footer = "\n\nAll rights reserved.\n\nFirst of two.\nLast of two."
+    own = [prose() for _ in range(12)]
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate(_docs(spark, [t + footer for t in own])).collect()}
+    assert got == {0: own[0] + footer} | {i: own[i] + "\n\n" for i in range(1, 12)}
+
+
+def test_prose_of_near_copies_stays(spark):
+    pick = random.Random(5)
+    words = [f"{pick.choice('bdfgk')}{pick.choice('aeiou')}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
+    texts = []
+    for i in range(30):
+        changed = words[:i * 20] + ["other"] + words[i * 20 + 1:]
+        texts.append("\n".join(" ".join(changed[k:k + 60]) for k in range(0, 600, 60)))
+    assert all(r["text"] == texts[r["doc_id"]] for r in drop_boilerplate(_docs(spark, texts)).collect())
+
+
 def test_pipeline_runs_on_odd_rows(spark, scratch):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     prose = [" ".join(f"w{(i * k) % 97}x" for k in range(1, 80)) for i in range(1, 40)]
