@@ -57,6 +57,11 @@ def _matches(text: Column, rule: Rule) -> Column:
                         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("measured"))
 
 
+def content_key(text: Column) -> Column:
+    """The SHA-256 of a text; a null text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
+
+
 def find_spans(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """``blob`` and its sorted ``spans`` for each row of ``blobs`` (``blob, text, due``) with any; ``due`` names the rules to run."""
     per_rule = F.array(*[
@@ -77,10 +82,10 @@ def find_spans(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> tuple[DataFrame, DataFrame]:
     """Findings of every row of ``versions`` (``doc_id, text``), and the rows to append to the ledger.
 
-    Findings are ``doc_id`` and ``spans``, an empty array if there are none.
+    Findings are ``doc_id``, ``blob`` (the content's key, which tells a document's versions apart) and ``spans``,
+    an empty array if there are none.
     """
-    text = F.coalesce("text", F.lit(""))
-    addressed = versions.select("doc_id", F.unhex(F.sha2(text.cast("binary"), 256)).alias("blob"), text.alias("text"))
+    addressed = versions.select("doc_id", content_key(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
     paths = stored(addressed.select("doc_id", "blob"), "paths")
     wanted = F.array(*[F.lit(r.key) for r in rules])
     unseen = paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
@@ -91,7 +96,8 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, rules: t
         unseen = (unseen.join(done, "blob", "left").withColumn("due", F.array_except(wanted, F.coalesce("done", F.array().cast("array<string>"))))
                   .where(F.size("due") > 0).drop("done"))
     unseen = stored(unseen, "unseen-blobs")
-    found = find_spans(addressed.select("doc_id", "text").join(unseen, "doc_id"), rules)
+    # A repeated row has the join's keys in common, so dropping it moves no text again.
+    found = find_spans(addressed.join(unseen, ["doc_id", "blob"]).dropDuplicates(["doc_id", "blob"]), rules)
     scanned = stored(unseen.join(found, "blob", "left").select(
         "blob", F.col("due").alias("rules"), F.coalesce("spans", F.array().cast(SPANS)).alias("spans")), "scanned-blobs")
     known = scanned if ledger is None else ledger.select(*scanned.columns).union(scanned)
@@ -99,7 +105,7 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, rules: t
     present = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.key)])
     current = F.flatten(F.collect_list(F.filter("spans", lambda s: F.array_contains("rules", F.coalesce(F.element_at(present, s.rule), F.lit(""))))))
     by_blob = known.where(F.size("spans") > 0).groupBy("blob").agg(F.array_sort(current).alias("spans"))
-    return paths.join(by_blob, "blob", "left").select("doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")), scanned
+    return paths.join(by_blob, "blob", "left").select("doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")), scanned
 
 
 def spans_text(spans: Column) -> Column:
@@ -116,6 +122,7 @@ def redact(versions: DataFrame, mask: str = "[secret]") -> DataFrame:
         s.end.alias("at"), F.when(s.start < done.at, done.parts).otherwise(F.concat(done.parts, F.array(
             F.substring(text, done.at + 1, s.start - done.at), F.lit(mask)))).alias("parts"))),
         lambda done: F.concat(F.array_join(done.parts, ""), F.substring(text, done.at + 1, F.length(text))))
-    dirty = findings.where(F.size("spans") > 0).withColumnRenamed("spans", "secret_spans")
-    return versions.join(dirty, "doc_id", "left").withColumn(
+    dirty = (findings.where(F.size("spans") > 0).dropDuplicates(["doc_id", "blob"])
+             .select("doc_id", F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans")))
+    return versions.withColumn("secret_blob", content_key(text)).join(dirty, ["doc_id", "secret_blob"], "left").withColumn(
         "text", F.when(F.col("secret_spans").isNull(), text).otherwise(cut)).select(*versions.columns)

@@ -59,6 +59,17 @@ def test_redaction_masks_secrets_and_leaves_the_rest(spark):
     assert got == {0: "a é [secret] b", 1: "clean", 2: None, 3: "x [secret] y [secret]"}
 
 
+def test_versions_of_a_document_keep_their_own_spans(spark):
+    # Made up for the test: two versions of one document, one of them delivered twice.
+    rows = [(1, "password=abcdefg1 first"), (1, "a longer start, then token=hijklmn2"), (1, "password=abcdefg1 first"), (2, "clean"), (2, "clean")]
+    versions = spark.createDataFrame(rows, "doc_id long, text string")
+    findings, ledger = scan_versions(versions)
+    assert sorted((r["doc_id"], [tuple(s) for s in r["spans"]]) for r in findings.collect()) == sorted((i, _plain_scan(t)) for i, t in rows)
+    assert ledger.count() == 3
+    assert sorted(r["text"] for r in redact(versions).collect()) == [
+        "[secret] first", "[secret] first", "a longer start, then [secret]", "clean", "clean"]
+
+
 def test_boilerplate_goes_and_copied_prose_stays(spark):
     pick = random.Random(2)
     prose = lambda: " ".join(pick.choice(["lora", "miden", "tasil", "remor", "suta"]) for _ in range(12))
