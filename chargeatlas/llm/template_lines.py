@@ -1,8 +1,10 @@
 """Drops boilerplate lines by their templates.
 
-Lines are parsed as a log parser's fixed-depth tree does: by word count, then by the leading words, then by
-the rest, where words that hold a digit, ``@`` or ``/`` are variable fields and count as equal. A line's
-template is its path in that tree. A template is boilerplate if it stands in at least ``min_places``
+Lines are parsed as a log parser's fixed-depth tree does: words that hold a digit, ``@`` or ``/`` are variable
+fields and count as equal; word count and leading words lead to a leaf; and in a leaf, the positions whose words
+vary from document to document are variable fields too. What is left of a line is its template. Positions are
+left out only if more than half of the words stay, and one of them after the leading words; otherwise unrelated
+sentences with the same beginning would be equal. A template is boilerplate if it stands in at least ``min_places``
 documents, wherever it stands in them. Copies and near copies of a document count once, so copied prose isn't
 taken for boilerplate; near copies are found by min-hashes of three-word shingles. Boilerplate stays in the
 first document that has it and goes from all others.
@@ -19,15 +21,26 @@ from pyspark.sql import functions as F
 from chargeatlas.llm.common import stored
 from chargeatlas.llm.components import components
 
-LEADING = 3
+LEADING = 2
 BANDS, BAND_SIZE = 4, 8
 _FIELD = r"(?<![^ \t\r\f\x0B])[^ \t\r\f\x0B0-9@/]*+[0-9@/][^ \t\r\f\x0B]*+"
 
 
-def template(line: Column) -> Column:
-    """A number for the line's path: word count, leading words, and the other words, with variable fields masked."""
-    words = F.split(F.trim(F.regexp_replace(line, _FIELD, "<*>")), r"[ \t\r\f\x0B]+")
-    return F.transform(F.array(words), lambda w: F.xxhash64(F.size(w), F.slice(w, 1, LEADING), F.slice(w, LEADING + 1, 1 << 30)))[0]
+def _words(line: Column) -> Column:
+    """The line's words, with variable fields masked."""
+    masked = F.when(line.rlike("[0-9@/]"), F.regexp_replace(line, _FIELD, "<*>")).otherwise(line)
+    return F.split(F.trim(masked), r"[ \t\r\f\x0B]+")
+
+
+def shape(line: Column) -> Column:
+    """A number for the line's words with masked fields."""
+    return F.xxhash64(_words(line))
+
+
+def _parsed(line: Column) -> Column:
+    """The line's ``shape``, its ``leaf``, and a number for each of its ``words``."""
+    return F.transform(F.array(_words(line)), lambda w: F.struct(
+        F.xxhash64(w).alias("shape"), F.xxhash64(F.size(w), F.slice(w, 1, LEADING)).alias("leaf"), F.transform(w, lambda x: F.hash(x)).alias("words")))[0]
 
 
 def _long_enough(line: Column, min_words: int) -> Column:
@@ -40,7 +53,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     Documents are linked if all min-hashes of a band are equal: nearly always if they share 95 % of their
     shingles, and one pair in 60 if they share half of them.
     """
-    words = F.split("text", r"\s+")
+    words = F.split(F.replace(F.col("text"), F.lit("\n"), F.lit(" ")), " ")
     shingles = F.arrays_zip(words.alias("a"), F.slice(words, 2, 1 << 30).alias("b"), F.slice(words, 3, 1 << 30).alias("c"))
     hashed = docs.select("doc_id", F.explode(shingles).alias("s")).select("doc_id", F.xxhash64("s.a", "s.b", "s.c").alias("hash"))
     # Each mask puts the hashes in another order, so each minimum picks another shingle.
@@ -52,18 +65,42 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     return sketches.join(groups, "band").select("doc_id", "copy_group")
 
 
+def merged_shapes(lines: DataFrame, groups: DataFrame, min_places: int) -> DataFrame:
+    """``shape`` and ``template`` of the lines in whose leaf some positions vary.
+
+    A position is fixed if few words make up most of it: those in an eighth of the leaf's documents, and in
+    ``min_places`` at least, together hold three quarters of them.
+    """
+    leaves = lines.select("doc_id", "leaf").join(groups, "doc_id").select("leaf", "copy_group").distinct()
+    leaves = stored(leaves.groupBy("leaf").agg(F.count("*").alias("places")).where(F.col("places") >= min_places), "leaves")
+    shared = stored(lines.where(F.size("words") > LEADING + 1).join(leaves, "leaf"), "shared-leaves")
+    words = shared.join(groups, "doc_id").select("leaf", "places", "copy_group", F.posexplode("words").alias("at", "word")).distinct()
+    common = F.col("n") >= F.greatest(F.lit(min_places), F.col("places") / 8)
+    positions = (words.groupBy("leaf", "places", "at", "word").agg(F.count("*").alias("n"))
+                 .groupBy("leaf", "places", "at").agg(F.sum(F.when(common, F.col("n")).otherwise(0)).alias("held")))
+    varying = stored(positions.where(F.col("held") < 0.75 * F.col("places")).groupBy("leaf").agg(F.collect_list("at").alias("varying")), "varying")
+    fixed = F.filter("words", lambda w, i: ~F.array_contains("varying", i))
+    return (shared.select("shape", "leaf", "words").join(varying, "leaf").select("shape", "leaf", F.size("words").alias("n"), fixed.alias("fixed"))
+            .where((2 * F.size("fixed") > F.col("n")) & (F.size("fixed") > LEADING))
+            .select("shape", F.xxhash64("leaf", "fixed").alias("template")).distinct())
+
+
 def drop_boilerplate(docs: DataFrame, min_places: int = 10, min_words: int = 2) -> DataFrame:
     """``docs`` without boilerplate lines, with ``n_lines`` and ``n_dropped``; other columns stay as they are."""
-    templates = F.transform(F.split("text", "\n", -1), lambda x: F.when(_long_enough(x, min_words), template(x)))
-    lines = stored(docs.select("doc_id", F.explode(F.array_distinct(F.filter(templates, F.isnotnull))).alias("template")), "lines")
-    places = lines.join(copy_groups(docs), "doc_id").groupBy("template", "copy_group").agg(F.min("doc_id").alias("doc_id"))
+    parsed = docs.select("doc_id", F.explode(F.split("text", "\n", -1)).alias("line")).where(_long_enough(F.col("line"), min_words))
+    parsed = stored(parsed.select("doc_id", _parsed(F.col("line")).alias("p")).select("doc_id", "p.*"), "parsed-lines")
+    groups = stored(copy_groups(docs), "copies")
+    merged = stored(merged_shapes(parsed, groups, min_places), "merged-shapes")
+    lines = stored(parsed.select("doc_id", "shape").join(merged, "shape", "left")
+                   .select("doc_id", "shape", F.coalesce("template", "shape").alias("template")), "lines")
+    places = lines.join(groups, "doc_id").groupBy("template", "copy_group").agg(F.min("doc_id").alias("doc_id"))
     recurring = stored(places.groupBy("template").agg(F.count("*").alias("places"), F.min("doc_id").alias("first_doc"))
                        .where(F.col("places") >= min_places).drop("places"), "boilerplate")
     extra = (lines.join(recurring, "template").where("doc_id <> first_doc")
-             .groupBy("doc_id").agg(F.collect_list("template").alias("boilerplate_templates")))
+             .groupBy("doc_id").agg(F.collect_set("shape").alias("boilerplate_shapes")))
     parts = F.split("text", "\n", -1)
-    kept = F.filter(parts, lambda x: ~F.coalesce(_long_enough(x, min_words) & F.array_contains("boilerplate_templates", template(x)), F.lit(False)))
-    joined = docs.join(extra, "doc_id", "left").withColumn("kept_lines", F.when(F.col("boilerplate_templates").isNull(), parts).otherwise(kept))
+    kept = F.filter(parts, lambda x: ~F.coalesce(_long_enough(x, min_words) & F.array_contains("boilerplate_shapes", shape(x)), F.lit(False)))
+    joined = docs.join(extra, "doc_id", "left").withColumn("kept_lines", F.when(F.col("boilerplate_shapes").isNull(), parts).otherwise(kept))
     size = lambda c: F.when(F.col("text").isNull(), 0).otherwise(F.size(c)).cast("long")
     return joined.select(*[F.array_join("kept_lines", "\n").alias(c) if c == "text" else joined[c] for c in docs.columns],
                          size(parts).alias("n_lines"), (size(parts) - size("kept_lines")).alias("n_dropped"))

@@ -94,6 +94,17 @@ def test_boilerplate_goes_wherever_it_stands(spark):
     assert got == {0: own[0] + footer} | {i: own[i] + "\n\n" for i in range(1, 12)}
 
 
+def test_fields_of_plain_words_are_generalised(spark):
+    pick = random.Random(6)
+    word = lambda: "".join(pick.choice("abcdefghij") for _ in range(8))
+    own = [" ".join(word() for _ in range(12)) for _ in range(40)]
+    bylines = [f"Posted by {word()} in {word()}" for _ in own]
+    sentences = [f"It was {word()} {word()} {word()}" for _ in own]
+    texts = ["\n".join(t) for t in zip(own, bylines, sentences)]
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate(_docs(spark, texts)).collect()}
+    assert got == {0: texts[0]} | {i: f"{own[i]}\n{sentences[i]}" for i in range(1, 40)}
+
+
 def test_prose_of_near_copies_stays(spark):
     pick = random.Random(5)
     words = [f"{pick.choice('bdfgk')}{pick.choice('aeiou')}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
