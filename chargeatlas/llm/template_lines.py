@@ -23,12 +23,13 @@ from chargeatlas.llm.components import components
 
 LEADING = 2
 BANDS, BAND_SIZE = 4, 8
+_PLAIN = r"(?<![^ \t\r\f\x0B])[^ \t\r\f\x0B0-9@/]++(?![^ \t\r\f\x0B])"
 _FIELD = r"(?<![^ \t\r\f\x0B])[^ \t\r\f\x0B0-9@/]*+[0-9@/][^ \t\r\f\x0B]*+"
 
 
 def _words(line: Column) -> Column:
-    """The line's words, with variable fields masked."""
-    masked = F.when(line.rlike("[0-9@/]"), F.regexp_replace(line, _FIELD, "<*>")).otherwise(line)
+    """The line's words, with variable fields masked; a line of nothing but fields stays as it is."""
+    masked = F.when(line.rlike("[0-9@/]") & line.rlike(_PLAIN), F.regexp_replace(line, _FIELD, "<*>")).otherwise(line)
     return F.split(F.trim(masked), r"[ \t\r\f\x0B]+")
 
 
