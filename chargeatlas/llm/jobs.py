@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeatlas.llm import (
-    blob_ledger, packing, pivot_simhash, projection_forest, repeat_index, rule_forest, speculative_bpe, template_lines,
-    token_codes, weak_quality)
+    blob_ledger, cluster_tree, document_tree, packing, pivot_simhash, projection_forest, repeat_index, rule_forest, speculative_bpe,
+    template_lines, token_codes, weak_quality, word_trie)
 from chargeatlas.llm.common import scratch_path
 from chargeatlas.session import join_path
 
@@ -82,3 +82,22 @@ def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of all documents without passages of 50 bytes or more that an earlier one has."""
     return repeat_index.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of seven letters or more, each with the frequent word it is a misspelling of.
+
+    One in 31 pairs of document and word loses a letter first, so that every corpus has variants with known roots.
+    """
+    return word_trie.variants(word_trie.word_counts(_table(spark, tables_dir, "documents"), typo_every=31))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth embedding."""
+    rows = _table(spark, tables_dir, "embeddings")
+    return cluster_tree.nearest(rows, rows.where("vec_id % 100 = 0")).withColumn("rank", F.col("rank").cast("int"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that best match each benchmark item."""
+    return document_tree.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
