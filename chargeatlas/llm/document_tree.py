@@ -86,7 +86,8 @@ class DocumentTree:
         self.tf = np.concatenate([counts[i] for i in order])
 
     def children(self, start: int, end: int) -> list[tuple[int, int]]:
-        """Ranges of the subtrees where the lists part; small neighbours stay together. None for a leaf."""
+        """Ranges of the subtrees where the lists part; small neighbours stay together. None for a leaf, which
+        holds fewer than two times ``LEAF_DOCS`` documents unless all have the same terms."""
         first, last = self.keys[start], self.keys[end - 1]
         if end - start <= LEAF_DOCS or first == last:
             return []
@@ -97,7 +98,7 @@ class DocumentTree:
         for cut, following in zip(cuts, [*cuts[1:], end]):
             if cut - found[-1] >= LEAF_DOCS or following - cut >= LEAF_DOCS:
                 found.append(int(cut))
-        return list(zip(found, [*found[1:], end]))
+        return list(zip(found, [*found[1:], end])) if len(found) > 1 else []
 
     def bounds(self, start: int, end: int, weights: np.ndarray) -> np.ndarray:
         """For each column of ``weights`` (terms by items) the score that no document of the range exceeds."""

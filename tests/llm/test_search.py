@@ -54,6 +54,12 @@ def test_ranking_equals_brute_force(spark, corpus):
     assert ranking(spark, *corpus) == brute_force_ranking(*corpus, 50)
 
 
+def test_small_neighbours_end_the_descent():
+    lists = [np.array([0])] * 63 + [np.array([1])] * 2
+    tree = document_tree.DocumentTree(np.arange(65), np.full(65, 100), lists, [np.array([1])] * 65)
+    assert tree.children(0, 65) == []
+
+
 def test_ranking_in_blocks_of_items(spark, corpus, monkeypatch):
     monkeypatch.setattr(document_tree, "BLOCK_ITEMS", 7)
     assert ranking(spark, *corpus, top=3) == brute_force_ranking(*corpus, 3)
