@@ -40,19 +40,18 @@ def lat_from_y(y) -> Column:
     return F.degrees(F.lit(2.0) * F.atan(F.exp(_col(y) / F.lit(EARTH_RADIUS))) - F.lit(math.pi / 2))
 
 
-def make_point(lon, lat) -> Column:
-    """A point struct ``{x: lon, y: lat}``."""
-    return F.struct(_col(lon).alias("x"), _col(lat).alias("y"))
-
-
-def to_mercator(point) -> Column:
-    p = _col(point)
-    return F.struct(mercator_x(p.x).alias("x"), mercator_y(p.y).alias("y"))
-
-
-def to_lonlat(point) -> Column:
-    p = _col(point)
-    return F.struct(lon_from_x(p.x).alias("x"), lat_from_y(p.y).alias("y"))
+def great_circle(lon, lat, other_lon, other_lat) -> Column:
+    """Distance in metres along the sphere between two points given in degrees."""
+    phi, other = F.radians(_col(lat)), F.radians(_col(other_lat))
+    across = F.sin(F.radians(_col(other_lon) - _col(lon)) / 2)
+    h = F.pow(F.sin((other - phi) / 2), 2) + F.cos(phi) * F.cos(other) * F.pow(across, 2)
+    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def on_unit_sphere(lon, lat) -> Column:
+    """The point as ``{x, y, z}`` on a sphere of radius 1."""
+    a, b = F.radians(_col(lon)), F.radians(_col(lat))
+    return F.struct((F.cos(b) * F.cos(a)).alias("x"), (F.cos(b) * F.sin(a)).alias("y"), F.sin(b).alias("z"))
 
 
 # Output precision of projected quantities: 1e-9 degrees (about 0.1 mm) and 1e-3 Mercator

@@ -50,11 +50,6 @@ def first_int(value) -> Column:
     return F.regexp_substr(_col(value), F.lit(DIGIT_RUN)).try_cast("int")
 
 
-def tag_value(tags, key: str) -> Column:
-    """One tag's value from a tag map; keys may contain ``:``; a missing key gives null."""
-    return _col(tags).getItem(key)
-
-
 def is_ascii_digits(value) -> Column:
     """True when ``value`` consists only of ASCII digits (and is not empty)."""
     return _col(value).rlike(r"\A[0-9]+\z")

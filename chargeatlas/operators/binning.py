@@ -60,18 +60,6 @@ def grid_cells(points: DataFrame, xmin, ymin, xmax, ymax, nx: int = 14, ny: int
     )
 
 
-def grid_count(points: DataFrame, xmin, ymin, xmax, ymax, nx: int = 14, ny: int = 14,
-               group: list[str] | None = None) -> DataFrame:
-    """Occupied cells: ``(*group, ix, iy, center_lon, center_lat, n)``."""
-    cells = grid_cells(points, xmin, ymin, xmax, ymax, nx, ny)
-    keys = (group or []) + ["ix", "iy"]
-    return cells.groupBy(*keys).agg(
-        F.first("center_lon").alias("center_lon"),
-        F.first("center_lat").alias("center_lat"),
-        F.count(F.lit(1)).alias("n"),
-    )
-
-
 def _lit_or_col(v) -> Column:
     return v if isinstance(v, Column) else F.lit(float(v))
 

@@ -149,13 +149,6 @@ def zone_bounds(shapes: DataFrame, distance: float = DEFAULT_DISTANCE) -> DataFr
     return zone_bounds_of(dissolve_regions(shapes), distance)
 
 
-def select_regions(regions: DataFrame, names) -> DataFrame:
-    """Exact, case-sensitive match on one name or a list of names."""
-    if isinstance(names, str):
-        return regions.filter(F.col("name") == names)
-    return regions.filter(F.col("name").isin(list(names)))
-
-
 def search_regions(regions: DataFrame, pattern: str) -> DataFrame:
     """Rows whose name contains a match of regular expression ``pattern``, ignoring case.
 

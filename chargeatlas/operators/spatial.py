@@ -361,16 +361,6 @@ def regions_named(shapes: DataFrame, focus=None) -> DataFrame:
     return regions.filter(F.col("name").isin(list(focus)))
 
 
-def points_within(points: DataFrame, shapes: DataFrame, focus=None, **kw) -> DataFrame:
-    """Points strictly inside the named region(s) of a raw shape table (degrees, no projection)."""
-    return locate_points(points, regions_named(shapes, focus), 0.0, keep="inside", **kw)
-
-
-def points_in_zone(points: DataFrame, shapes: DataFrame, focus=None, distance: float = 100000.0, **kw) -> DataFrame:
-    """Points inside the named region(s) or nearer than ``distance`` Mercator units to an edge."""
-    return locate_points(points, regions_named(shapes, focus), distance, keep="zone", **kw)
-
-
 def _segseg_sql(distance: float) -> str:
     """Edge ``_own`` meets or comes nearer than ``distance`` to some near-list edge ``e``.
 
@@ -455,20 +445,22 @@ def reach_pairs(sources: DataFrame, targets: DataFrame, distance: float, tile: f
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Connected components by iterative min-label propagation: ``(name, group_id)``.
+    """Connected components: ``name`` and ``group_id``, the smallest name of its component.
 
-    ``nodes`` has ``name``; ``links`` has ``a, b`` (either direction).  Each round every node
-    takes the smallest label among itself and its neighbours; the labels are checkpointed each
-    round to cut the lineage, and the loop ends when no label changes.  ``group_id`` is the
-    smallest name of the component (binary order).
+    ``nodes`` has ``name``; ``links`` has ``a, b`` (either direction), of any type with an order.  Each
+    round every node moves to whichever comes first of itself and its neighbours in a hashed order, and
+    links are redrawn between the places moved to; so long chains shrink as fast as stars.  Each round
+    is checkpointed, and the loop ends when no link is left.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = nodes.select("name", F.col("name").alias("label")).distinct().checkpoint(eager=True)
-    while True:
-        offers = both.join(labels.withColumnRenamed("name", "b"), "b").select(F.col("a").alias("name"), "label")
-        new = labels.unionByName(offers).groupBy("name").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "name").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            return labels.select("name", F.col("label").alias("group_id"))
+    order = lambda c: F.struct(F.xxhash64(c).alias("hash"), F.col(c).alias("name"))
+    edges = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    places = nodes.select("name", F.col("name").alias("place")).distinct()
+    while not edges.isEmpty():
+        both = edges.union(edges.select("b", "a")).toDF("place", "other")
+        moves = both.groupBy("place").agg(F.min(order("other")).alias("first"))
+        moves = moves.select("place", F.least(order("place"), "first").getField("name").alias("next")).checkpoint()
+        places = places.join(moves, "place", "left").select("name", F.coalesce("next", "place").alias("place")).checkpoint()
+        edges = edges.join(moves.toDF("a", "next_a"), "a").join(moves.toDF("b", "next_b"), "b").where("next_a <> next_b")
+        edges = edges.select(F.least("next_a", "next_b").alias("a"), F.greatest("next_a", "next_b").alias("b")).distinct().checkpoint()
+    smallest = places.groupBy("place").agg(F.min("name").alias("group_id"))
+    return places.join(smallest, "place").select("name", "group_id")

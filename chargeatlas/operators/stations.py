@@ -29,11 +29,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def distinct_elements(df: DataFrame, key: Iterable[str] = POI_KEY) -> DataFrame:
-    """One row per element key, for inputs where rows sharing the key may still differ."""
-    return df.dropDuplicates(list(key))
-
-
 def filter_amenity(df: DataFrame, values: Iterable[str] = (CHARGING_STATION,), col: str = "amenity") -> DataFrame:
     """Rows whose amenity equals one of ``values`` exactly (case and spaces count)."""
     values = list(values)
@@ -52,11 +47,6 @@ def charging_stations(poi: DataFrame, amenity: str = CHARGING_STATION,
     return distinct_rows(filter_amenity(poi, [amenity]).select(*columns))
 
 
-def with_tag_map(stations: DataFrame, tags_col: str = "tags", out: str = "tag_map") -> DataFrame:
-    """Add the parsed tag map (null for null or invalid JSON)."""
-    return stations.withColumn(out, tags_as_map(tags_col))
-
-
 def is_located(lon="lon", lat="lat") -> Column:
     """Both coordinates present and not NaN; (0, 0) counts as located."""
     x, y = _col(lon), _col(lat)
@@ -73,15 +63,6 @@ def drop_unlocated(df: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFra
     return df.filter(is_located(lon, lat))
 
 
-def where_present(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is not null."""
-    return df.filter(F.col(col).isNotNull())
-
-
-def project_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.select(*cols)
-
-
 def unlocated_cause(lon="lon", lat="lat") -> Column:
     """Why a point cannot be placed: ``no_coordinates``, ``nan``, ``null_island``; null if placed."""
     x, y = _col(lon), _col(lat)

@@ -20,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargeatlas.functions.geo import report_degrees
 from chargeatlas.functions.tags import tags_json_or_null, tags_without
 from chargeatlas.functions.time import utc_instant
+from chargeatlas.operators.stations import is_located
 
 ELEMENT_KEY = ["element_type", "id"]
 VERSION_KEY = ["element_type", "id", "version"]
@@ -135,6 +137,29 @@ def station_maps(current: DataFrame) -> DataFrame:
     )
 
 
+# Node ids, at 8 bytes each, that every executor may hold while it reads the feed.
+SMALL_NODE_SET = 2_000_000
+
+
+def positions_of_ways(feed: DataFrame, ways: DataFrame) -> DataFrame:
+    """``id``, mean ``lon`` and ``lat`` of each way's current located nodes, how many it has and how many were found.
+
+    ``ways`` has ``id`` and ``nds``. Only nodes that some way names matter. Up to ``SMALL_NODE_SET`` of them are
+    sent to where the feed is read, so no other row of it moves; above that, the feed is sorted by node instead.
+    """
+    corners = ways.select(F.col("id").alias("way"), F.explode("nds").alias("id")).where("id is not null").distinct().checkpoint()
+    needed = corners.select("id").distinct().checkpoint()
+    wanted = F.broadcast(needed) if needed.count() <= SMALL_NODE_SET else needed
+    nodes = feed.where("element_type = 'node'").select("id", "version", "visible", "lon", "lat").join(wanted, "id", "left_semi")
+    last = nodes.groupBy("id").agg(F.max_by(F.struct("visible", "lon", "lat"), "version").alias("last")).select("id", "last.*")
+    found = corners.join(last.where(F.col("visible") & is_located()), "id", "left")
+    means = found.groupBy("way").agg(
+        report_degrees(F.avg("lon")).alias("lon"), report_degrees(F.avg("lat")).alias("lat"), F.count("*").alias("n_nodes"), F.count("lon").alias("n_found"))
+    none = F.lit(0).cast("long")
+    return ways.select("id").join(means.withColumnRenamed("way", "id"), "id", "left").select(
+        "id", "lon", "lat", F.coalesce("n_nodes", none).alias("n_nodes"), F.coalesce("n_found", none).alias("n_found"))
+
+
 def effective_rows(feed: DataFrame) -> DataFrame:
     """Rows that become an element's state when they arrive, with ``next_ts``.
 

@@ -105,6 +105,22 @@ def run_extract_pbf_pois(spark: SparkSession, pbf_path: str, out_dir: str, filte
     return write_pois(V.poi_table(current), out_dir)
 
 
+def locate_stations(feed: DataFrame, stations: DataFrame) -> DataFrame:
+    """A position for each of the current ``stations`` of a feed: a node's own, or the mean of a way's nodes."""
+    stations = stations.select("element_type", "id", "lon", "lat", "nds").checkpoint()
+    none = F.lit(None).cast("long")
+    others = stations.where("element_type <> 'way'").select(
+        F.col("element_type").alias("osm_type"), "id", V.node_only("lon").alias("lon"), V.node_only("lat").alias("lat"),
+        none.alias("n_nodes"), none.alias("n_found"))
+    ways = V.positions_of_ways(feed, stations.where("element_type = 'way'"))
+    return others.unionByName(ways.withColumn("osm_type", F.lit("way")))
+
+
+def locate_mapped_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current charging station with a position, those drawn as areas included."""
+    return locate_stations(feed(spark, tables_dir), current_stations(spark, tables_dir))
+
+
 def elements_station_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Power table straight from the feed's current stations, written and read back."""
     power = station_power_from_maps(V.station_maps(current_stations(spark, tables_dir)))

@@ -183,3 +183,22 @@ SELECT operator, count(*) AS n_ever, count(now.id) AS n_current, (count(*) - cou
        count(*) FILTER (WHERE epoch_us(now.ts) < (SELECT epoch_us(max(ts)) FROM osm_elements) - 730 * 86400000000) AS n_stale
 FROM ever LEFT JOIN now USING (element_type, id) GROUP BY operator
 """
+
+# A position for every current station: a node's own, or the mean of a way's current located nodes.
+LOCATE_MAPPED_STATIONS_SQL = "WITH " + _VERSIONS_CTE + """,
+current AS (SELECT * FROM ranked WHERE rn = 1 AND visible),
+stations AS (SELECT * FROM current WHERE tags['amenity'] = 'charging_station'),
+corners AS (SELECT DISTINCT id AS way, unnest(nds) AS node FROM stations WHERE element_type = 'way'),
+ways AS (
+  SELECT way, round(avg(n.lon), 9) AS lon, round(avg(n.lat), 9) AS lat, count(*) AS n_nodes, count(n.id) AS n_found
+  FROM corners LEFT JOIN (
+    SELECT * FROM current WHERE element_type = 'node' AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)
+  ) n ON n.id = node
+  WHERE node IS NOT NULL GROUP BY way
+)
+SELECT element_type AS osm_type, id, CASE element_type WHEN 'node' THEN s.lon WHEN 'way' THEN w.lon END AS lon,
+       CASE element_type WHEN 'node' THEN s.lat WHEN 'way' THEN w.lat END AS lat,
+       CASE WHEN element_type = 'way' THEN coalesce(n_nodes, 0) END AS n_nodes,
+       CASE WHEN element_type = 'way' THEN coalesce(n_found, 0) END AS n_found
+FROM stations s LEFT JOIN ways w ON s.element_type = 'way' AND w.way = s.id
+"""
