@@ -19,9 +19,20 @@ _COORDS = "array<array<array<array<double>>>>"
 POLYGONAL_TYPES = ("Polygon", "MultiPolygon")
 
 
+def one_json_value(text, kind: str) -> Column:
+    """``text`` parsed as type ``kind`` if it is one valid JSON value, else null.
+
+    Single quotes, a second value and any other text after the value make it invalid.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # What follows the text is only read if the text is complete.
+    parsed = F.from_json(F.concat(F.lit('{"values":['), _col(text), F.lit('],"whole":1}')), f"values array<{kind}>, whole int", options)
+    return F.when((F.size(parsed["values"]) == 1) & (parsed["whole"] == 1), parsed["values"][0])
+
+
 def geometry_envelope(text) -> Column:
     """``struct<type, coordinates>`` with coordinates as raw JSON text; null if unparsable."""
-    return F.from_json(_col(text), _ENVELOPE)
+    return one_json_value(text, _ENVELOPE)
 
 
 def polygon_coordinates(envelope) -> Column:

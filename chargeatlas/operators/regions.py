@@ -92,9 +92,9 @@ def dissolve_regions(shapes: DataFrame) -> DataFrame:
 def region_vertices(shapes: DataFrame) -> DataFrame:
     """One row per position of every usable feature, with Web Mercator coordinates.
 
-    ``feature`` numbers distinct features of one name from 0 in order of their geometry text.
+    ``feature`` numbers the distinct geometries of one name from 0 in order of their text.
     """
-    feats = usable_features(shapes)
+    feats = usable_features(shapes).dropDuplicates(["name", "feature_text"])
     feats = feats.withColumn(
         "feature",
         F.dense_rank().over(_by_name_window()) - 1,

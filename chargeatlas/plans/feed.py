@@ -224,7 +224,8 @@ def station_edit_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = V.distinct_versions(feed(spark, tables_dir).select("element_type", "id", "version", "changeset", "ts", "visible", "tags"))
     station_rows = f.filter(V.amenity_is(CHARGING_STATION))
     station_elements = station_rows.select(*V.ELEMENT_KEY).distinct()
-    deletions = f.filter(~F.col("visible")).join(station_elements, V.ELEMENT_KEY, "left_semi")
+    other_deletions = f.filter(~F.col("visible") & ~F.coalesce(V.amenity_is(CHARGING_STATION), F.lit(False)))
+    deletions = other_deletions.join(station_elements, V.ELEMENT_KEY, "left_semi")
     rows = station_rows.unionByName(deletions).select("element_type", "id", "version", "changeset", "ts", "visible")
     return rows.groupBy("changeset").agg(
         F.count(F.lit(1)).alias("n_versions"),

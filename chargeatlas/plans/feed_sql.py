@@ -90,7 +90,8 @@ se AS (SELECT DISTINCT element_type, id FROM d WHERE tags['amenity'] = 'charging
 r AS (
   SELECT * FROM d WHERE tags['amenity'] = 'charging_station'
   UNION ALL
-  SELECT d.* FROM d JOIN se USING (element_type, id) WHERE NOT d.visible
+  SELECT d.* FROM d JOIN se USING (element_type, id)
+  WHERE NOT d.visible AND d.tags['amenity'] IS DISTINCT FROM 'charging_station'
 )
 SELECT changeset, count(*) AS n_versions, count(DISTINCT (element_type, id)) AS n_elements,
        count(*) FILTER (WHERE version = 1) AS n_created, count(*) FILTER (WHERE NOT visible) AS n_deleted,

@@ -365,13 +365,13 @@ FROM usable u GROUP BY u.name
 # Every vertex of every usable feature in Web Mercator units.
 REGION_VERTICES_MERCATOR_SQL = "WITH " + REGION_EDGES_CTE + """,
 numbered AS (
-  SELECT name, geometry, dense_rank() OVER (PARTITION BY name ORDER BY geometry) - 1 AS feature FROM usable
+  SELECT DISTINCT name, geometry, dense_rank() OVER (PARTITION BY name ORDER BY geometry) - 1 AS feature FROM usable
 ),
 pos AS (
   SELECT c.name, n.feature, c.pi - 1 AS part, c.ri - 1 AS ring, unnest(range(0, len(c.ring))) AS seq, c.ring AS pts
   FROM closed c JOIN numbered n ON n.name = c.name AND n.geometry = c.geometry
 )
-SELECT name, CAST(feature AS INTEGER) AS feature, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
+SELECT DISTINCT name, CAST(feature AS INTEGER) AS feature, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
        CAST(seq AS INTEGER) AS seq,
        round(6378137.0 * radians(pts[seq + 1][1]), 3) AS x,
        round(6378137.0 * ln(tan(pi() / 4 + radians(greatest(least(pts[seq + 1][2], 85.05112878), -85.05112878)) / 2)), 3) AS y

@@ -158,7 +158,7 @@ def plug_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tagged_stations(spark, tables_dir)
     entries = t.select(*POI_KEY, "tag_map", F.explode("tag_map").alias("key", "value")).filter(is_plug_key(F.col("key")))
     plug = F.substring(F.col("key"), len(PLUG_PREFIX) + 1, 1 << 20)
-    has_output = F.try_element_at("tag_map", F.concat(F.col("key"), F.lit(":output"))).isNotNull()
+    has_output = F.map_contains_key("tag_map", F.concat(F.col("key"), F.lit(":output")))
     rows = entries.select(plug.alias("plug_type"), has_output.alias("has_output"), first_int("value").alias("sockets"))
     return rows.groupBy("plug_type").agg(
         F.count(F.lit(1)).alias("n_stations"),
@@ -264,25 +264,6 @@ def tag_value_types(stations: DataFrame) -> DataFrame:
     )
 
 
-_DDL_TYPES = {"VOID": "STRING", "VARIANT": "STRING"}
-
-
-def tag_struct_schema(types: DataFrame) -> str:
-    """DDL ``struct<...>`` for reading tags as a record, one field per key (sorted)."""
-    rows = types.select("key", "value_type").collect()
-    fields = []
-    for r in sorted(rows, key=lambda r: r.key):
-        t = _DDL_TYPES.get(r.value_type, r.value_type.replace("OBJECT<", "STRUCT<"))
-        fields.append("`" + r.key.replace("`", "``") + "`: " + t)
-    return "struct<" + ", ".join(fields) + ">"
-
-
-def tags_as_struct(stations: DataFrame) -> DataFrame:
-    """Stations with ``tag_struct``: tags read as a record with the inferred per-key types."""
-    schema = tag_struct_schema(tag_value_types(stations))
-    return stations.withColumn("tag_struct", F.from_json("tags", schema))
-
-
 def tag_records(stations: DataFrame) -> DataFrame:
     """``osm_type, id, record``: each station's tags as one struct with a typed field per key.
 
@@ -295,8 +276,9 @@ def tag_records(stations: DataFrame) -> DataFrame:
     text, kind = F.col("tag_map")[F.col("key")], F.schema_of_variant("value")
     integer = (kind.isin("BIGINT", "LONG") | kind.startswith("DECIMAL")) & text.rlike(r"\A-?[0-9]+\z") & text.try_cast("long").isNotNull()
     number = kind.isin("BIGINT", "LONG", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    types = values.where(kind != "VOID").groupBy("key").agg(
-        F.when(F.every(integer), "bigint").when(F.every(number), "double").when(F.every(kind == "BOOLEAN"), "boolean")
+    every = lambda condition: F.every(F.when(kind != "VOID", condition))
+    types = values.groupBy("key").agg(
+        F.when(every(integer), "bigint").when(every(number), "double").when(every(kind == "BOOLEAN"), "boolean")
         .otherwise("string").alias("type"))
     # The record has one field per key, so the keys must fit into a schema anyway.
     fields = [F.col("tag_map").getItem(r["key"]).cast(r["type"]).alias(r["key"]) for r in types.orderBy("key").collect()]
@@ -304,9 +286,24 @@ def tag_records(stations: DataFrame) -> DataFrame:
     return tagged.select("osm_type", "id", F.when(F.col("tag_map").isNotNull(), record).alias("record"))
 
 
+def run_station_tag_records(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Writes ``osm_type, id, record`` of every station to ``out_dir`` and returns the same rows.
+
+    Keys may differ in case alone, so read the table with ``spark.sql.caseSensitive`` on.
+    """
+    records = tag_records(stations_of_extract(spark, tables_dir)).checkpoint()
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        write_table(records, out_dir)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+    return records
+
+
 def station_tag_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every station's tags as one typed record, given as JSON text without its null fields."""
-    records = tag_records(stations_of_extract(spark, tables_dir))
+    """Writes every station's tags as one typed record; returned as JSON text without null fields."""
+    records = run_station_tag_records(spark, tables_dir, work_dir(spark, "station_tag_records", tables_dir))
     return records.select("osm_type", "id", F.to_json("record").alias("record"))
 
 

@@ -10,21 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COLLECTION = (
-    "type string, features array<struct<type: string, properties: map<string,string>, geometry: string>>"
-)
+from chargeatlas.functions.geometry import one_json_value
+
+_COLLECTION = "struct<type: string, features: array<struct<type: string, properties: map<string,string>, geometry: string>>>"
 
 
 def features_of_texts(files: DataFrame) -> DataFrame:
-    """``properties`` and ``geometry`` (GeoJSON text) of each feature in the string column ``content``."""
-    return files.select(F.inline(F.from_json("content", _COLLECTION).getField("features"))).select("properties", "geometry")
+    """``properties`` and ``geometry`` (GeoJSON text) of each feature in the string column ``content``.
+
+    A text that isn't one valid JSON document has no features.
+    """
+    return files.select(F.inline(one_json_value("content", _COLLECTION).getField("features"))).select("properties", "geometry")
 
 
 def read_regions(spark: SparkSession, path: str, name_property: str = "name",
                  code_property: str = "code") -> DataFrame:
     """One row per feature of the FeatureCollection file(s) at ``path``."""
-    docs = spark.read.schema(_COLLECTION).option("multiLine", True).json(path)
-    feats = docs.select(F.inline("features"))
+    feats = features_of_texts(spark.read.text(path, wholetext=True).withColumnRenamed("value", "content"))
     return feats.select(
         F.col("properties").getItem(name_property).alias("name"),
         F.col("properties").getItem(code_property).alias("code"),

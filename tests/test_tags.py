@@ -73,7 +73,7 @@ def test_tag_types_merge_number_and_text(spark):
     st = spark.createDataFrame([('{"a":"x","b":2}',), ('{"a":"y","b":"3"}',), ("{bad",), (None,)], "tags string")
     types = {r.key: r.value_type for r in TG.tag_value_types(st).collect()}
     assert types == {"a": "STRING", "b": "VARIANT"}
-    rec = TG.tags_as_struct(st).select("tag_struct.a").collect()
+    rec = TG.tag_records(st.selectExpr("'node' AS osm_type", "1L AS id", "tags")).select("record.a").collect()
     assert sorted(r.a for r in rec if r.a) == ["x", "y"]
 
 
