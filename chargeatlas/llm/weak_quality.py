@@ -83,24 +83,19 @@ class VoteModel:
             self.accuracy = np.clip(right / (counts @ (rejects | keeps) + held), 0.05, 0.99)
 
 
-class HashedScorer:
-    """Logistic regression on hashed features, given as the entries of a sparse matrix."""
-
-    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target: np.ndarray, rounds: int = 300):
-        n = len(target)
-        self.weights, self.bias = np.zeros(SLOTS), 0.0
-        squares = np.full(SLOTS, 1e-8)
-        for _ in range(rounds):
-            score = self.bias + np.bincount(rows, values * self.weights[columns], n)
-            error = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - target
-            slope = np.bincount(columns, error[rows] * values, SLOTS) / n + 1e-6 * self.weights
-            squares += slope ** 2
-            self.weights -= 0.5 * slope / np.sqrt(squares)
-            self.bias -= 0.5 * error.mean()
-
-    def score(self, columns: np.ndarray, values: np.ndarray) -> float:
-        """Log-odds that the document should go."""
-        return float(self.bias + values @ self.weights[columns])
+def fit_scorer(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target: np.ndarray, rounds: int = 300) -> tuple[float, np.ndarray]:
+    """Bias and weights of a logistic regression on hashed features, given as the entries of a sparse matrix."""
+    n = len(target)
+    weights, bias = np.zeros(SLOTS), 0.0
+    squares = np.full(SLOTS, 1e-8)
+    for _ in range(rounds):
+        score = bias + np.bincount(rows, values * weights[columns], n)
+        error = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - target
+        slope = np.bincount(columns, error[rows] * values, SLOTS) / n + 1e-6 * weights
+        squares += slope ** 2
+        weights -= 0.5 * slope / np.sqrt(squares)
+        bias -= 0.5 * error.mean()
+    return bias, weights
 
 
 def _abusive_stems(docs: DataFrame, labels: DataFrame, labelled_rows: int) -> frozenset[str]:
@@ -158,14 +153,25 @@ def classify(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, tr
             rows = [featured(t) for t in batch["text"].to_pylist()]
             yield batch_of(featured_schema, [batch["pattern"], [r[0] for r in rows], [r[1] for r in rows]])
 
-    sample = texts.join(F.broadcast(training), "doc_id").mapInArrow(describe, "pattern string, columns array<int>, values array<float>").toPandas()
-    scorer = HashedScorer(np.repeat(np.arange(len(sample)), sample["columns"].map(len)), np.concatenate(sample["columns"]),
-                          np.concatenate(sample["values"]), sample["pattern"].map(reject).to_numpy())
+    def fit(sample: pa.Table) -> pa.Table:
+        columns = sample["columns"].combine_chunks()
+        rows = np.repeat(np.arange(len(sample)), columns.value_lengths().to_numpy())
+        target = np.array([reject[p] for p in sample["pattern"].to_pylist()])
+        bias, weights = fit_scorer(rows, columns.flatten().to_numpy(), sample["values"].combine_chunks().flatten().to_numpy(), target)
+        return pa.table({"bias": [bias], "weights": [weights.tobytes()]})
+
+    # At most training_rows documents, so one task can fit them; only the weights come back.
+    sample = texts.join(F.broadcast(training), "doc_id").mapInArrow(describe, "pattern string, columns array<int>, values array<float>")
+    bias, weights = sample.groupBy().applyInArrow(fit, "bias double, weights binary").first()
+    weights = np.frombuffer(weights)
     scored_schema = pa.schema([("doc_id", pa.int64()), ("reject_score", pa.float64()), ("kept", pa.bool_())])
 
+    def log_odds(columns: np.ndarray, values: np.ndarray) -> float:
+        return float(bias + values @ weights[columns])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([scorer.score(*featured(t)) if t.strip() else -1.0 for t in batch["text"].to_pylist()])
+            found = np.array([log_odds(*featured(t)) if t.strip() else -1.0 for t in batch["text"].to_pylist()])
             yield batch_of(scored_schema, [batch["doc_id"], found, found <= 0])
 
     return texts.mapInArrow(score, "doc_id long, reject_score double, kept boolean")
