@@ -6,8 +6,9 @@ Rows are compared only within a leaf and label, by cosine in double precision. L
 and a spanning set of links, never all pairs; a pair that meets in several leaves counts in the first.
 
 The trees are fitted on a sample of at most ``sample_rows`` vectors; every row is then sent through them.
-Exact copies are compared once. Vectors that are null or zero, that hold a null or a non-finite number or
-have another length than the sample's first vector, and rows without a label, link with nothing.
+Exact copies are compared once. Vectors of different lengths never link; each length has its own trees, or a
+single leaf where the sample has none of it. Vectors that are null or zero or that hold a null or a non-finite
+number, and rows without a label, link with nothing. Labels can be of any type.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from chargeatlas.llm.common import batch_of, hashed_sample, stored
 from chargeatlas.llm.components import components
@@ -85,42 +87,53 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.98, trees: int = 6, le
     if not len(sample):
         return rows.select("vec_id", none.alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
-    size = len(sample[0])
-    points = np.stack([v for v in sample if len(v) == size])
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
-    depth = max(0, int(np.ceil(np.log2(min(largest / leaf_rows, len(points) / 16)))) if largest > leaf_rows else 0)
-    overlap = np.sqrt(2 - 2 * cosine) / np.sqrt(size)  # the usual gap between two linked vectors along a random direction
+    largest = {r["size"]: r["n"] for r in distinct.groupBy("label", F.size("embedding").alias("size")).count()
+               .groupBy("size").agg(F.max("count").alias("n")).where(F.col("n") > leaf_rows).collect()}
     rng = np.random.default_rng(seed)
-    forest = [ProjectionTree(points, depth, overlap, rng) for _ in range(trees)]
-    filed_schema = pa.schema([("leaf", pa.int64()), ("label", distinct.schema["label"].dataType.typeName() == "long" and pa.int64() or pa.int32()),
-                              ("first_vec", pa.int64()), ("copies", pa.int64()), ("leaves", pa.list_(pa.int64())), ("unit", pa.list_(pa.float64()))])
+    lengths = np.array([len(v) for v in sample])
+
+    def grow(size: int) -> list[ProjectionTree]:
+        """The trees for vectors of one length; one leaf is enough for few of them."""
+        points = np.stack(list(sample[lengths == size]))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        depth = max(0, int(np.ceil(np.log2(max(1, min(largest.get(size, 0) / leaf_rows, len(points) / 16))))))
+        overlap = np.sqrt(2 - 2 * cosine) / np.sqrt(size)  # the usual gap between two linked vectors along a random direction
+        return [ProjectionTree(points, depth, overlap, rng) for _ in range(trees if depth else 1)]
+
+    forests = {int(size): grow(size) for size in np.unique(lengths)}
+    label_type = distinct.schema["label"].dataType
+    filed_schema = pa.schema([("size", pa.int32()), ("leaf", pa.int64()), ("label", to_arrow_type(label_type)), ("first_vec", pa.int64()),
+                              ("copies", pa.int64()), ("leaves", pa.list_(pa.int64())), ("unit", pa.list_(pa.float64()))])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit = batch["embedding"].flatten().to_numpy().reshape(-1, size)
-            unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-            found = [(r, n + (t << depth)) for t, (r, n) in enumerate(tree.leaves(unit) for tree in forest)]
-            row, leaf = (np.concatenate(x) for x in zip(*found))
-            order = np.argsort(row, kind="stable")
-            row, leaf = row[order], leaf[order]
-            all_leaves = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(unit) + 1)).astype(np.int32), leaf)
-            vectors = pa.ListArray.from_arrays(np.arange(0, unit.size + 1, size, dtype=np.int32), unit.ravel())
-            yield batch_of(filed_schema, [pa.array(leaf), batch["label"].take(pa.array(row)), batch["first_vec"].take(pa.array(row)),
-                                          batch["copies"].take(pa.array(row)), all_leaves.take(pa.array(row)), vectors.take(pa.array(row))])
+        for whole in batches:
+            sizes = whole["embedding"].value_lengths().to_numpy()
+            for size in np.unique(sizes).tolist():
+                batch = whole.take(pa.array(np.flatnonzero(sizes == size)))
+                forest = forests.get(size) or [ProjectionTree(np.empty((0, size)), 0, 0.0, np.random.default_rng(seed))]
+                unit = batch["embedding"].flatten().to_numpy().reshape(-1, size)
+                unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+                found = [(r, n + (t << tree.depth)) for t, tree in enumerate(forest) for r, n in [tree.leaves(unit)]]
+                row, leaf = (np.concatenate(x) for x in zip(*found))
+                order = np.argsort(row, kind="stable")
+                row, leaf = row[order], leaf[order]
+                all_leaves = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(unit) + 1)).astype(np.int32), leaf)
+                row = pa.array(row)
+                vectors = pa.ListArray.from_arrays(np.arange(0, unit.size + 1, size, dtype=np.int32), unit.ravel())
+                yield batch_of(filed_schema, [[size] * len(leaf), pa.array(leaf), *(batch[c].take(row) for c in ("label", "first_vec", "copies")),
+                                              all_leaves.take(row), vectors.take(row)])
 
     def compare(key: tuple, group: pa.Table) -> pa.Table:
         leaves = [x.as_py() for x in group["leaves"]]
         padded = np.full((len(leaves), max(map(len, leaves))), -1, np.int64)
         for i, x in enumerate(leaves):
             padded[i, :len(x)] = x
-        unit = group["unit"].combine_chunks().flatten().to_numpy().reshape(-1, size)
-        return pa.Table.from_batches([_compare(key[0].as_py(), group["first_vec"].to_numpy(), unit, group["copies"].to_numpy(), padded, cosine)])
+        unit = group["unit"].combine_chunks().flatten().to_numpy().reshape(len(leaves), -1)
+        return pa.Table.from_batches([_compare(key[1].as_py(), group["first_vec"].to_numpy(), unit, group["copies"].to_numpy(), padded, cosine)])
 
-    label_type = distinct.schema["label"].dataType.simpleString()
-    filed = distinct.where(F.size("embedding") == size).mapInArrow(
-        file, f"leaf long, label {label_type}, first_vec long, copies long, leaves array<long>, unit array<double>")
-    links = stored(filed.groupBy("leaf", "label").applyInArrow(compare, "vec_id long, links long, root long"), "vector-links")
+    filed = distinct.mapInArrow(file, f"size int, leaf long, label {label_type.simpleString()}, first_vec long, copies long, "
+                                      "leaves array<long>, unit array<double>")
+    links = stored(filed.groupBy("size", "leaf", "label").applyInArrow(compare, "vec_id long, links long, root long"), "vector-links")
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links")).withColumnRenamed("vec_id", "first_vec")
     groups = components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).toDF("first_vec", "component")
     classes = stored(distinct.join(counts, "first_vec", "left").join(groups, "first_vec", "left").select(

@@ -107,3 +107,18 @@ def test_near_vectors_find_the_links_of_brute_force(spark):
     assert np.mean(same) > 0.97
     assert all((r["n_links"], r["component_id"], r["kept"]) == (0, i, True) for i, r in got.items() if i >= 20_000)
     assert near_vectors(frame.limit(0)).count() == 0
+
+
+def test_near_vectors_of_several_lengths_and_text_labels(spark):
+    pick = np.random.default_rng(9)
+    rows = []
+    for size, n in ((6, 40), (16, 700), (3, 1)):
+        for _ in range(n):
+            v = pick.standard_normal(size)
+            rows += [(len(rows) + i, (v * (1 + i)).tolist(), "ab"[n % 2]) for i in range(2)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    for options in ({"leaf_rows": 100}, {"leaf_rows": 100, "sample_rows": 300}, {"sample_rows": 1}):
+        got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(frame, **options).collect()}
+        first = {i: i - i % 2 for i, v, _ in rows if len(v) > 3}
+        assert all(got[i][0] >= 1 and got[i][1] <= c for i, c in first.items())
+        assert [got[i] for i, v, _ in rows if len(v) == 16] == [(1, first[i]) for i, v, _ in rows if len(v) == 16]
