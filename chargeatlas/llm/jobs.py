@@ -35,7 +35,7 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     path = scratch_path(docs, "token-files")
     token_codes.write_token_files(docs, _tokenizer("word_bpe_49k.json"), path)
-    return token_codes.read_token_files(spark, path).drop("ids")
+    return token_codes.read_token_files(spark, path, with_ids=False)
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,14 +108,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     ordered.mapInArrow(encode, _SEGMENTS).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document of the files at ``path``: ``doc_id``, ``start`` in the whole sequence, ``n_tokens``, ``ids_crc32``, ``ids``."""
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Per document of the files at ``path``: ``doc_id``, ``start`` in the whole sequence, ``n_tokens``, ``ids_crc32`` and, if wanted, ``ids``."""
     segments = spark.read.parquet(path)
     # One row per shard, as many as the writer had partitions.
     sizes = sorted(tuple(r) for r in segments.groupBy("shard").agg(F.sum("n_tokens")).collect())
     starts = dict(zip([s for s, _ in sizes], accumulate([0, *(n for _, n in sizes)])))
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64()),
-                        ("ids", pa.binary())])
+                        *([("ids", pa.binary())] if with_ids else [])])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,4 +128,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield batch_of(schema, [row["doc_ids"], [first + a for a in bounds[:-1]], [len(x) // 4 for x in ids],
                                         [zlib.crc32(x) for x in ids], ids])
 
-    return segments.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    return segments.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids)
