@@ -32,6 +32,7 @@ from chargeatlas.llm.common import batch_of, stored, whole_texts
 
 WINDOW, SEED, LONGEST = 50, 24, 32  # bytes in a window and a seed, windows in a string
 BLOCK_BYTES = 2_000_000
+PIECE = 1 << 14
 WIDTH = WINDOW + LONGEST - 1
 RECORD = -(-(WIDTH + 1) // 8) * 8  # a string, its number of windows, and zeros up to whole words
 
@@ -70,6 +71,17 @@ def seed_hashes(data: np.ndarray) -> np.ndarray:
     return (whole ^ whole >> np.uint64(31)) * _FACTORS[5]
 
 
+def window_keys(data: np.ndarray) -> np.ndarray:
+    """The smallest seed hash of the window at each place; worked out in pieces that fit a processor's cache."""
+    least = np.empty(len(data) - WINDOW + 1, np.uint64)
+    for start in range(0, len(least), PIECE):
+        found = seed_hashes(data[start:start + PIECE + WINDOW - 1])
+        for gap in (1, 2, 4, 8, WINDOW - SEED + 1 - 16):
+            found = np.minimum(found[:-gap], found[gap:])
+        least[start:start + PIECE] = found
+    return least
+
+
 class Block:
     """The documents of one stored row, cut into strings of windows with the same key."""
 
@@ -81,24 +93,25 @@ class Block:
             self.first = self.count = self.doc = np.empty(0, np.int64)
             self.keys = np.empty(0, np.uint64)
             return
-        least = seed_hashes(self.data)
-        for gap in (1, 2, 4, 8, WINDOW - SEED + 1 - 16):
-            least = np.minimum(least[:-gap], least[gap:])
+        least = window_keys(self.data)
         inside = np.ones(n, bool)  # windows that cross into the next document don't count
         for end in self.bounds[1:-1]:
             inside[max(0, end - WINDOW + 1):end] = False
         new = inside.copy()
         new[1:] &= ~inside[:-1] | (least[1:] != least[:-1])
-        at = np.arange(n)
-        new |= inside & ((at - np.maximum.accumulate(np.where(new, at, 0))) % LONGEST == 0)
-        self.first = np.flatnonzero(new)
-        self.count = np.add.reduceat(inside, self.first, dtype=np.int64) if len(self.first) else self.first
+        starts = np.flatnonzero(new)
+        together = np.add.reduceat(inside, starts, dtype=np.int64) if len(starts) else starts
+        parts = -(-together // LONGEST)
+        done = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST
+        self.first = np.repeat(starts, parts) + done
+        self.count = np.minimum(np.repeat(together, parts) - done, LONGEST)
         self.keys = least[self.first]
         self.doc = np.searchsorted(self.bounds, self.first, side="right") - 1
 
     def codes(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """Distinct keys in ascending order of bucket, and each key's bucket."""
-        distinct = np.unique(self.keys)
+        distinct = np.sort(self.keys)
+        distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])[:len(distinct)]]
         bucket = (distinct % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         return distinct[order], bucket[order]
