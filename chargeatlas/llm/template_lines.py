@@ -33,11 +33,6 @@ def _words(line: Column) -> Column:
     return F.split(F.trim(masked), r"[ \t\r\f\x0B]+")
 
 
-def shape(line: Column) -> Column:
-    """A number for the line's words with masked fields."""
-    return F.xxhash64(_words(line))
-
-
 def _parsed(line: Column) -> Column:
     """The line's ``shape``, its ``leaf``, and a number for each of its ``words``."""
     return F.transform(F.array(_words(line)), lambda w: F.struct(
@@ -87,21 +82,25 @@ def merged_shapes(lines: DataFrame, groups: DataFrame, min_places: int) -> DataF
 
 
 def drop_boilerplate(docs: DataFrame, min_places: int = 10, min_words: int = 2) -> DataFrame:
-    """``docs`` without boilerplate lines, with ``n_lines`` and ``n_dropped``; other columns stay as they are."""
-    parsed = docs.select("doc_id", F.explode(F.split("text", "\n", -1)).alias("line")).where(_long_enough(F.col("line"), min_words))
-    parsed = stored(parsed.select("doc_id", _parsed(F.col("line")).alias("p")).select("doc_id", "p.*"), "parsed-lines")
+    """``docs`` without boilerplate lines, with ``n_lines`` and ``n_dropped``; other columns stay as they are.
+
+    Columns of ``docs`` with these two names are replaced.
+    """
+    parsed = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_at", "line")).where(_long_enough(F.col("line"), min_words))
+    parsed = stored(parsed.select("doc_id", "line_at", _parsed(F.col("line")).alias("p")).select("doc_id", "line_at", "p.*"), "parsed-lines")
     groups = stored(copy_groups(docs), "copies")
     merged = stored(merged_shapes(parsed, groups, min_places), "merged-shapes")
-    lines = stored(parsed.select("doc_id", "shape").join(merged, "shape", "left")
-                   .select("doc_id", "shape", F.coalesce("template", "shape").alias("template")), "lines")
+    lines = stored(parsed.select("doc_id", "line_at", "shape").join(merged, "shape", "left")
+                   .select("doc_id", "line_at", F.coalesce("template", "shape").alias("template")), "lines")
     places = lines.join(groups, "doc_id").groupBy("template", "copy_group").agg(F.min("doc_id").alias("doc_id"))
     recurring = stored(places.groupBy("template").agg(F.count("*").alias("places"), F.min("doc_id").alias("first_doc"))
                        .where(F.col("places") >= min_places).drop("places"), "boilerplate")
     extra = (lines.join(recurring, "template").where("doc_id <> first_doc")
-             .groupBy("doc_id").agg(F.collect_set("shape").alias("boilerplate_shapes")))
-    parts = F.split("text", "\n", -1)
-    kept = F.filter(parts, lambda x: ~F.coalesce(_long_enough(x, min_words) & F.array_contains("boilerplate_shapes", shape(x)), F.lit(False)))
-    joined = docs.join(extra, "doc_id", "left").withColumn("kept_lines", F.when(F.col("boilerplate_shapes").isNull(), parts).otherwise(kept))
-    size = lambda c: F.when(F.col("text").isNull(), 0).otherwise(F.size(c)).cast("long")
-    return joined.select(*[F.array_join("kept_lines", "\n").alias(c) if c == "text" else joined[c] for c in docs.columns],
-                         size(parts).alias("n_lines"), (size(parts) - size("kept_lines")).alias("n_dropped"))
+             .groupBy("doc_id").agg(F.collect_set("line_at").alias("dropped")))
+    joined, dropped = docs.join(extra, "doc_id", "left"), extra["dropped"]
+    parts = F.split(docs["text"], "\n", -1)
+    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), dropped)
+    text = F.when(dropped.isNull(), docs["text"]).otherwise(F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n"))
+    size = lambda c: F.coalesce(F.when(c.isNotNull(), F.size(c)), F.lit(0)).cast("long")
+    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")],
+                         size(parts).alias("n_lines"), size(dropped).alias("n_dropped"))

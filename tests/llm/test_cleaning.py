@@ -124,3 +124,13 @@ def test_pipeline_runs_on_odd_rows(spark, scratch):
     packed = corpus_pipeline.run(spark, scratch)
     kept = {r["doc_id"] for r in packed.select("doc_id").distinct().collect()}
     assert set(range(39)) <= kept and 39 not in kept
+
+
+def test_lines_of_documents_with_clashing_columns(spark):
+    footer = "Printed by the harbour office"
+    rows = [(i, f"{' '.join(f'w{i}x{k}' for k in range(30))}\n{footer}\nlast line {'abcdefghijklmnop'[i]}" * (i != 3), 5, "a", 7) for i in range(14)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped int, line_at string, n_lines int")
+    got = {r.doc_id: r for r in drop_boilerplate(docs).collect()}
+    assert len(got) == 14 and all((r.dropped, r.line_at) == (5, "a") for r in got.values())
+    assert [i for i, r in got.items() if footer in r.text] == [0]
+    assert (got[5].n_lines, got[5].n_dropped, got[3].text, got[3].n_lines, got[0].n_dropped) == (3, 1, "", 1, 0)
