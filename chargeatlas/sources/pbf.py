@@ -1,45 +1,39 @@
-"""OpenStreetMap PBF extracts as a Spark data source, read in parallel by block.
+"""OpenStreetMap PBF extracts as an element table, read in parallel by block.
 
 A PBF file is a series of blocks: a 4-byte big-endian length, a ``BlobHeader`` message (block
 type and body size) and a ``Blob`` body holding one zlib-compressed (or raw) ``PrimitiveBlock``.
 Every block has its own string table, so blocks decode independently.
 
-Partition planning reads only the headers (a seek past each body), and groups consecutive data
-blocks into partitions of about ``maxPartitionBytes`` compressed bytes.  Executors decode their
-blocks and yield one Arrow batch per block with the element table's columns:
+The header of each data block starts with the same nine bytes.  Spark's text source takes them as
+its line separator, so it cuts files of any size into splits and hands out one block a record,
+from every file system that Spark can read.  Nothing scans a file for its blocks beforehand.
+Tasks decode their blocks and yield one Arrow batch per block with the element table's columns:
 ``element_type, id, version, changeset, uid, ts, visible, lon, lat, tags, nds``.  Coordinates are
 kept for nodes only, way node lists for ways; relation members are not kept.
 
 Usage::
 
-    register_pbf_source(spark)
-    elements = spark.read.format("osmpbf").load("/data/extracts/")   # a file, folder or glob
-
-Files are opened with Python's file API, so on a cluster they must sit on storage every
-executor mounts.
+    elements = read_osm(spark, "s3a://maps/extracts/")   # a file, folder or glob
 """
 
 from __future__ import annotations
 
-import glob
-import os
 import struct
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import functions as F
 
-FORMAT = "osmpbf"
 ELEMENT_SCHEMA_DDL = (
     "element_type string, id bigint, version int, changeset bigint, uid bigint, ts timestamp, "
     "visible boolean, lon double, lat double, tags map<string,string>, nds array<bigint>"
 )
-DEFAULT_PARTITION_BYTES = 32 << 20
+# How the header of every data block starts: field 1, of 7 bytes, with the block's type.
+BLOCK_MARK = "\n\x07OSMData"
 
 # ----------------------------------------------------------------------------- message types
 # Field numbers of the published PBF format (fileformat.proto and osmformat.proto), as
@@ -148,50 +142,6 @@ def _build_messages() -> dict:
 
 MESSAGES = _build_messages()
 
-# ----------------------------------------------------------------------------- block scan
-
-
-@dataclass(frozen=True)
-class BlockRef:
-    path: str
-    offset: int  # start of the blob body
-    size: int    # compressed body size
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def list_files(path: str) -> list[str]:
-    """PBF files under ``path``: the file itself, the files of a folder, or a glob's matches."""
-    p = _local(path)
-    if os.path.isdir(p):
-        return sorted(os.path.join(p, f) for f in os.listdir(p) if f.endswith(".pbf"))
-    if os.path.exists(p):
-        return [p]
-    return sorted(glob.glob(p))
-
-
-def scan_blocks(path: str) -> list[BlockRef]:
-    """Data blocks of one file, from the headers alone."""
-    blocks = []
-    header_cls = MESSAGES["BlobHeader"]
-    with open(path, "rb") as fh:
-        pos = 0
-        while True:
-            raw = fh.read(4)
-            if len(raw) < 4:
-                break
-            (hlen,) = struct.unpack(">I", raw)
-            header = header_cls.FromString(fh.read(hlen))
-            body = pos + 4 + hlen
-            if header.type == "OSMData":
-                blocks.append(BlockRef(path, body, header.datasize))
-            pos = body + header.datasize
-            fh.seek(pos)
-    return blocks
-
-
 # ----------------------------------------------------------------------------- decoding
 
 _ARROW_SCHEMA = pa.schema(
@@ -313,12 +263,6 @@ def _decode_dense(dense, strings, gran, lat_off, lon_off, ts_unit, rows):
         rows.add("node", int(ids[i]), info, float(lons[i]), float(lats[i]), tags, None, ts_unit)
 
 
-def read_block(ref: BlockRef) -> pa.RecordBatch:
-    with open(ref.path, "rb") as fh:
-        fh.seek(ref.offset)
-        return decode_block(_blob_bytes(fh.read(ref.size)))
-
-
 def whole_blocks(content: bytes) -> Iterator[bytes]:
     """The data blocks of a file's bytes; a last block that is cut short is left out."""
     pos = 0
@@ -354,59 +298,50 @@ def read_contents(files: DataFrame, filters: dict[str, list[str]]) -> DataFrame:
         decode, "element_type string, id long, version int, ts timestamp, visible boolean, lon double, lat double, tags map<string,string>")
 
 
-# ----------------------------------------------------------------------------- data source
-
+# ----------------------------------------------------------------------------- reading files
 
-class BlockRange(InputPartition):
-    def __init__(self, blocks: list[BlockRef]):
-        super().__init__(None)
-        self.blocks = blocks
 
+def _varint(data: bytes, pos: int) -> tuple[int, int]:
+    """The variable-length number at ``pos``, and the position after it."""
+    value = shift = 0
+    while True:
+        byte = data[pos]
+        value, shift, pos = value | (byte & 0x7F) << shift, shift + 7, pos + 1
+        if byte < 0x80:
+            return value, pos
 
-class OsmPbfReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.path = options.get("path")
-        if not self.path:
-            raise ValueError("osmpbf: a path is required")
-        self.max_bytes = int(options.get("maxPartitionBytes", DEFAULT_PARTITION_BYTES))
 
-    def partitions(self):
-        parts, current, size = [], [], 0
-        for f in list_files(self.path):
-            for b in scan_blocks(f):
-                if current and size + b.size > self.max_bytes:
-                    parts.append(BlockRange(current))
-                    current, size = [], 0
-                current.append(b)
-                size += b.size
-        if current:
-            parts.append(BlockRange(current))
-        return parts or [BlockRange([])]
-
-    def read(self, partition: BlockRange):
-        for ref in partition.blocks:
-            yield read_block(ref)
-
-
-class OsmPbfDataSource(DataSource):
-    """``spark.read.format("osmpbf")``: OSM PBF extracts as the element table."""
-
-    @classmethod
-    def name(cls) -> str:
-        return FORMAT
-
-    def schema(self) -> str:
-        return ELEMENT_SCHEMA_DDL
-
-    def reader(self, schema) -> DataSourceReader:
-        return OsmPbfReader(self.options)
-
-
-def register_pbf_source(spark: SparkSession) -> None:
-    spark.dataSource.register(OsmPbfDataSource)
+def block_body(record: bytes) -> bytes | None:
+    """The data block in what follows a block mark; None for what comes before a file's first mark.
 
+    A record holds the rest of the block's header, its body and the length of the next header.
+    """
+    if record[:2] in (b"", b"\0\0"):  # the length of a first header, which is under 64 KiB
+        return None
+    pos = 0
+    if record[pos] == 0x12:  # optional index data
+        size, pos = _varint(record, 1)
+        pos += size
+    if record[pos:pos + 1] != b"\x18":
+        raise ValueError("not a PBF data block: its header states no size")
+    size, pos = _varint(record, pos + 1)
+    if pos + size > len(record):
+        raise ValueError("a PBF data block is cut short, or is uncompressed and holds the mark of a block's header")
+    return _blob_bytes(record[pos:pos + size])
+
+
+def read_osm(spark: SparkSession, path: str) -> DataFrame:
+    """Elements of the ``.pbf`` file(s) at ``path``: a file, folder or glob on any file system Spark reads.
+
+    ``spark.sql.files.maxPartitionBytes`` sets how much of a file one task decodes.  A file that is
+    cut short within a block stops the job with an error.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for record in batch["record"]:
+                body = block_body(record.as_py())
+                if body is not None:
+                    yield decode_block(body)
 
-def read_osm(spark: SparkSession, path: str, max_partition_bytes: int = DEFAULT_PARTITION_BYTES) -> DataFrame:
-    """Elements of the PBF file(s) at ``path`` (a file, folder or glob)."""
-    register_pbf_source(spark)
-    return spark.read.format(FORMAT).option("maxPartitionBytes", str(max_partition_bytes)).load(path)
+    records = spark.read.option("lineSep", BLOCK_MARK).option("pathGlobFilter", "*.pbf").text(path)
+    return records.select(F.col("value").cast("binary").alias("record")).mapInArrow(decode, ELEMENT_SCHEMA_DDL)
