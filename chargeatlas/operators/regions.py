@@ -74,6 +74,17 @@ def usable_features(shapes: DataFrame) -> DataFrame:
     )
 
 
+def region_parts(shapes: DataFrame) -> DataFrame:
+    """``(name, part, rings)``: one row per polygon of every distinct usable feature.
+
+    Spatial operators work on these rows, so a region of many features is never gathered into one.
+    ``part`` tells the polygons of one name apart.
+    """
+    feats = usable_features(shapes.withColumn("code", F.lit(None).cast("string")))
+    parts = feats.select("name", "feature_text", F.posexplode("parts").alias("pos", "rings"))
+    return parts.select("name", F.xxhash64("feature_text", "pos").alias("part"), "rings")
+
+
 def dissolve_regions(shapes: DataFrame) -> DataFrame:
     """One row per exact name: all parts of its usable features, and counts.
 
@@ -121,34 +132,28 @@ def _by_name_window():
     return Window.partitionBy("name").orderBy("feature_text")
 
 
-def _all_coords(parts, field: str):
-    return F.flatten(F.transform(parts, lambda rings: F.flatten(
-        F.transform(rings, lambda pts: F.transform(pts, lambda p: p[field])))))
-
-
-def zone_bounds_of(regions: DataFrame, distance: float = DEFAULT_DISTANCE) -> DataFrame:
-    """Zone envelope of dissolved regions ``(name, parts)``: ``(name, xmin, ymin, xmax, ymax)``.
+def zone_bounds(shapes: DataFrame, distance: float = DEFAULT_DISTANCE) -> DataFrame:
+    """Envelope of each name's buffered zone, from a raw shape table: ``(name, xmin, ymin, xmax, ymax)``.
 
     The projection is monotone on each axis, so projecting the extreme longitudes and
     latitudes equals taking the extremes of the projected vertices.  The Mercator envelope is
     widened by ``distance`` and mapped back to degrees.
     """
     d = F.lit(float(distance))
-    xs, ys = _all_coords(F.col("parts"), "x"), _all_coords(F.col("parts"), "y")
-    return regions.filter(F.size(xs) > 0).select(
+    points = region_parts(shapes).select("name", F.flatten("rings").alias("pts"))
+    xs, ys = F.col("pts.x"), F.col("pts.y")
+    ends = points.groupBy("name").agg(
+        F.min(F.array_min(xs)).alias("west"), F.max(F.array_max(xs)).alias("east"),
+        F.min(F.array_min(ys)).alias("south"), F.max(F.array_max(ys)).alias("north"))
+    return ends.where("west IS NOT NULL").select(
         "name",
-        lon_from_x(mercator_x(F.array_min(xs)) - d).alias("xmin"),
-        lat_from_y(mercator_y(F.array_min(ys)) - d).alias("ymin"),
-        lon_from_x(mercator_x(F.array_max(xs)) + d).alias("xmax"),
-        lat_from_y(mercator_y(F.array_max(ys)) + d).alias("ymax"),
+        lon_from_x(mercator_x(F.col("west")) - d).alias("xmin"),
+        lat_from_y(mercator_y(F.col("south")) - d).alias("ymin"),
+        lon_from_x(mercator_x(F.col("east")) + d).alias("xmax"),
+        lat_from_y(mercator_y(F.col("north")) + d).alias("ymax"),
     )
 
 
-def zone_bounds(shapes: DataFrame, distance: float = DEFAULT_DISTANCE) -> DataFrame:
-    """Longitude-latitude envelope of each name's buffered zone, from a raw shape table."""
-    return zone_bounds_of(dissolve_regions(shapes), distance)
-
-
 def search_regions(regions: DataFrame, pattern: str) -> DataFrame:
     """Rows whose name contains a match of regular expression ``pattern``, ignoring case.
 

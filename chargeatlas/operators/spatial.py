@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.geo import lat_from_y, lon_from_x, mercator_x, mercator_y
-from chargeatlas.operators.regions import dissolve_regions
+from chargeatlas.operators.regions import region_parts
 
 # Largest index, in edge entries, that is broadcast to every executor (about 60 bytes each,
 # so about 60 MB); a larger index is joined by shuffling both sides on the tile key.
@@ -49,64 +49,43 @@ def choose_tile(distance: float) -> float:
 
 
 def region_edges(regions: DataFrame) -> DataFrame:
-    """Edges of dissolved regions ``(name, parts)``: one row per consecutive vertex pair.
+    """Edges of region polygons ``(name, part, rings)``: one row per consecutive vertex pair.
 
-    Columns: name, the region's extreme longitudes and latitudes (west, east, south, north),
-    part, ring, degree end points (x1, y1, x2, y2) and Mercator end points (mx1, my1, mx2, my2).
+    Columns: name, part, ring, the ring's extreme longitudes and latitudes (west, east, south,
+    north), degree end points (x1, y1, x2, y2) and Mercator end points (mx1, my1, mx2, my2).
     """
-    xs = F.flatten(F.transform("parts", lambda rings: F.flatten(
-        F.transform(rings, lambda pts: F.transform(pts, lambda p: p.x)))))
-    ys = F.flatten(F.transform("parts", lambda rings: F.flatten(
-        F.transform(rings, lambda pts: F.transform(pts, lambda p: p.y)))))
-    ext = regions.select(
-        "name", "parts",
-        F.array_min(xs).alias("west"), F.array_max(xs).alias("east"),
-        F.array_min(ys).alias("south"), F.array_max(ys).alias("north"),
-    )
-    parts = ext.select("name", "west", "east", "south", "north", F.posexplode("parts").alias("part", "rings"))
-    rings = parts.select("name", "west", "east", "south", "north", "part", F.posexplode("rings").alias("ring", "pts"))
-    segs = rings.select(
-        "name",
-        "west",
-        "east",
-        "south",
-        "north",
-        "part",
-        "ring",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.size("pts") - 1),
-                lambda i: F.struct(
-                    F.element_at("pts", i).alias("a"), F.element_at("pts", i + 1).alias("b")
-                ),
-            )
-        ).alias("s"),
-    )
+    rings = regions.select("name", "part", F.posexplode("rings").alias("ring", "pts"))
+    extent = [F.array_min("pts.x").alias("west"), F.array_max("pts.x").alias("east"),
+              F.array_min("pts.y").alias("south"), F.array_max("pts.y").alias("north")]
+    pairs = F.transform(
+        F.sequence(F.lit(1), F.size("pts") - 1),
+        lambda i: F.struct(F.element_at("pts", i).alias("a"), F.element_at("pts", i + 1).alias("b")))
+    segs = rings.select("name", "part", F.col("ring").cast("int").alias("ring"), *extent, F.explode(pairs).alias("s"))
     return segs.select(
-        "name",
-        "west",
-        "east",
-        "south",
-        "north",
-        F.col("part").cast("int").alias("part"),
-        F.col("ring").cast("int").alias("ring"),
-        F.col("s.a.x").alias("x1"),
-        F.col("s.a.y").alias("y1"),
-        F.col("s.b.x").alias("x2"),
-        F.col("s.b.y").alias("y2"),
-        mercator_x(F.col("s.a.x")).alias("mx1"),
-        mercator_y(F.col("s.a.y")).alias("my1"),
-        mercator_x(F.col("s.b.x")).alias("mx2"),
-        mercator_y(F.col("s.b.y")).alias("my2"),
+        "name", "part", "ring", "west", "east", "south", "north",
+        F.col("s.a.x").alias("x1"), F.col("s.a.y").alias("y1"),
+        F.col("s.b.x").alias("x2"), F.col("s.b.y").alias("y2"),
+        mercator_x(F.col("s.a.x")).alias("mx1"), mercator_y(F.col("s.a.y")).alias("my1"),
+        mercator_x(F.col("s.b.x")).alias("mx2"), mercator_y(F.col("s.b.y")).alias("my2"),
     )
 
 
+def _segments_by_tile(edges: DataFrame, tile: float, grow: float) -> DataFrame:
+    """``(name, tx, ty, seg)``: each edge, as a Mercator segment, in every tile that its box grown by ``grow`` meets."""
+    dx, dy = F.col("mx2") - F.col("mx1"), F.col("my2") - F.col("my1")
+    seg = F.struct(F.col("mx1").alias("x1"), F.col("my1").alias("y1"), dx.alias("dx"), dy.alias("dy"), (dx ** 2 + dy ** 2).alias("l2"))
+    slack = F.lit(grow + _EPS)
+    tiles = lambda a, b: F.explode(F.sequence(_tile_of(F.least(a, b) - slack, tile), _tile_of(F.greatest(a, b) + slack, tile)))
+    columns = edges.select("name", tiles("mx1", "mx2").alias("tx"), "my1", "my2", seg.alias("seg"))
+    return columns.select("name", "tx", tiles("my1", "my2").alias("ty"), "seg")
+
+
 def _tile_of(v: Column, tile: float) -> Column:
     return F.floor(v / F.lit(tile)).cast("long")
 
 
 def build_edge_index(regions: DataFrame, distance: float, tile: float | None = None) -> DataFrame:
-    """Tile index of dissolved regions ``(name, parts)`` for :func:`locate_points`.
+    """Tile index of region polygons ``(name, part, rings)`` for :func:`locate_points`.
 
     One row per region and tile: ``name, tx, ty, ray_edges, near_edges``, the region's zone
     envelope in degrees (``zone_xmin, zone_ymin, zone_xmax, zone_ymax``: the Mercator envelope
@@ -135,21 +114,8 @@ def build_edge_index(regions: DataFrame, distance: float, tile: float | None = N
     )
     entries = ray
     if d > 0:
-        near_struct = F.struct(
-            F.col("mx1").alias("x1"),
-            F.col("my1").alias("y1"),
-            (F.col("mx2") - F.col("mx1")).alias("dx"),
-            (F.col("my2") - F.col("my1")).alias("dy"),
-            ((F.col("mx2") - F.col("mx1")) ** 2 + (F.col("my2") - F.col("my1")) ** 2).alias("l2"),
-        )
-        grow = F.lit(d + _EPS)
-        near = e.select(
-            "name",
-            F.explode(F.sequence(_tile_of(F.col("ex0") - grow, tile), _tile_of(F.col("ex1") + grow, tile))).alias("tx"),
-            F.explode(F.sequence(_tile_of(F.col("ey0") - grow, tile), _tile_of(F.col("ey1") + grow, tile))).alias("ty"),
-            F.lit(None).cast(ray.schema["ray"].dataType).alias("ray"),
-            near_struct.alias("near"),
-        )
+        near = _segments_by_tile(e, tile, d).select(
+            "name", "tx", "ty", F.lit(None).cast(ray.schema["ray"].dataType).alias("ray"), F.col("seg").alias("near"))
         entries = ray.unionByName(near)
     # The per-tile flags are CPU-bound lambdas over short arrays: spread the tiles over all
     # cores rather than the few partitions their small byte size would get.
@@ -159,10 +125,10 @@ def build_edge_index(regions: DataFrame, distance: float, tile: float | None = N
     ).repartition(parallelism)
     dd = F.lit(d)
     bounds = e.groupBy("name").agg(
-        lon_from_x(mercator_x(F.first("west")) - dd).alias("zone_xmin"),
-        lat_from_y(mercator_y(F.first("south")) - dd).alias("zone_ymin"),
-        lon_from_x(mercator_x(F.first("east")) + dd).alias("zone_xmax"),
-        lat_from_y(mercator_y(F.first("north")) + dd).alias("zone_ymax"),
+        lon_from_x(mercator_x(F.min("west")) - dd).alias("zone_xmin"),
+        lat_from_y(mercator_y(F.min("south")) - dd).alias("zone_ymin"),
+        lon_from_x(mercator_x(F.max("east")) + dd).alias("zone_xmax"),
+        lat_from_y(mercator_y(F.max("north")) + dd).alias("zone_ymax"),
     )
     return _tile_flags(grouped, tile, d).join(bounds, "name")
 
@@ -177,7 +143,7 @@ def _edges_with_extent(regions: DataFrame, tile: float) -> DataFrame:
             "ey1": F.greatest("my1", "my2"),
         }
     )
-    # Westmost tile column of each region: rays from further west never start inside it.
+    # Westmost tile column of each ring: rays from further west never start inside it.
     return e.withColumn("rx0", _tile_of(mercator_x(F.col("west")) - F.lit(_EPS), tile))
 
 
@@ -306,7 +272,7 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
                   index: DataFrame | None = None) -> DataFrame:
     """Point-region pairs: every input column plus ``region`` (the region name) and ``inside``.
 
-    ``regions`` is a dissolved region table ``(name, parts)``.  ``keep='zone'`` returns pairs
+    ``regions`` holds region polygons ``(name, part, rings)``.  ``keep='zone'`` returns pairs
     where the point is inside the region or nearer than ``distance`` to its edges;
     ``keep='inside'`` returns only pairs where it is strictly inside.  ``keep='distance'``
     returns pairs where the point is inside or within ``distance``, with ``edge_distance``, the
@@ -352,96 +318,66 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
 
 
 def regions_named(shapes: DataFrame, focus=None) -> DataFrame:
-    """Dissolved regions of a raw shape table, optionally only the name(s) in ``focus``."""
-    regions = dissolve_regions(shapes)
-    if focus is None:
-        return regions
-    if isinstance(focus, str):
-        return regions.filter(F.col("name") == focus)
-    return regions.filter(F.col("name").isin(list(focus)))
+    """Polygons ``(name, part, rings)`` of a raw shape table's regions, optionally only the name(s) in ``focus``."""
+    if focus is not None:
+        shapes = shapes.filter(F.col("name").isin([focus] if isinstance(focus, str) else list(focus)))
+    return region_parts(shapes)
 
 
-def _segseg_sql(distance: float) -> str:
-    """Edge ``_own`` meets or comes nearer than ``distance`` to some near-list edge ``e``.
+def _segments_meet_sql(distance: float) -> str:
+    """Segments ``own`` and ``other`` cross, touch or come nearer than ``distance``.
 
-    Both are ``{x1, y1, dx, dy, l2}`` segments.  Segments cross when each one's end points lie
-    strictly on opposite sides of the other; otherwise their distance is the smallest
-    end-point-to-segment distance (zero when they touch).
+    Both are ``{x1, y1, dx, dy, l2}``.  Segments cross when each one's end points lie strictly on
+    opposite sides of the other; otherwise their distance is the smallest end-point-to-segment
+    distance (zero when they touch).
     """
-    def orient(ax, ay, bx, by, cx, cy):
-        return f"(({bx}) - ({ax})) * (({cy}) - ({ay})) - (({by}) - ({ay})) * (({cx}) - ({ax}))"
-
-    px1, py1, px2, py2 = "_own.x1", "_own.y1", "(_own.x1 + _own.dx)", "(_own.y1 + _own.dy)"
-    qx1, qy1, qx2, qy2 = "e.x1", "e.y1", "(e.x1 + e.dx)", "(e.y1 + e.dy)"
-    cross = (
-        f"(({orient(px1, py1, px2, py2, qx1, qy1)}) * ({orient(px1, py1, px2, py2, qx2, qy2)}) < 0"
-        f" AND ({orient(qx1, qy1, qx2, qy2, px1, py1)}) * ({orient(qx1, qy1, qx2, qy2, px2, py2)}) < 0)"
-    )
-    d2 = (
-        f"least({_seg_dist2_sql(px1, py1)}, {_seg_dist2_sql(px2, py2)},"
-        f" {_seg_dist2_sql(qx1, qy1, '_own')}, {_seg_dist2_sql(qx2, qy2, '_own')})"
-    )
-    limit = f"{float(distance) ** 2!r}D"
-    return f"exists(near_edges, e -> {cross} OR {d2} < {limit} OR {d2} = 0D)"
+    def side(s, x, y):
+        return f"({s}.dx * ({y} - {s}.y1) - {s}.dy * ({x} - {s}.x1))"
+
+    def ends(s):
+        return (f"{s}.x1", f"{s}.y1"), (f"({s}.x1 + {s}.dx)", f"({s}.y1 + {s}.dy)")
+
+    def apart(s, other):
+        return " * ".join(side(s, x, y) for x, y in ends(other)) + " < 0"
+
+    d2 = ", ".join(_seg_dist2_sql(x, y, s) for s, o in (("own", "other"), ("other", "own")) for x, y in ends(o))
+    return (f"({apart('own', 'other')} AND {apart('other', 'own')})"
+            f" OR least({d2}) < {float(distance) ** 2!r}D OR least({d2}) = 0D")
 
 
 def region_vertices_points(regions: DataFrame) -> DataFrame:
-    """Every vertex of dissolved regions as a point row ``(vname, lon, lat)``."""
-    parts = regions.select(F.col("name").alias("vname"), F.explode("parts").alias("rings"))
-    rings = parts.select("vname", F.explode("rings").alias("pts"))
-    return rings.select("vname", F.explode("pts").alias("p")).select("vname", F.col("p.x").alias("lon"), F.col("p.y").alias("lat")).distinct()
+    """Every vertex of region polygons as a point row ``(vname, lon, lat)``."""
+    pts = regions.select(F.col("name").alias("vname"), F.explode(F.flatten("rings")).alias("p"))
+    return pts.select("vname", F.col("p.x").alias("lon"), F.col("p.y").alias("lat")).distinct()
 
 
 def reach_pairs(sources: DataFrame, targets: DataFrame, distance: float, tile: float | None = None) -> DataFrame:
-    """Pairs ``(source, target)`` of dissolved regions where the source reaches into the target's zone.
+    """Pairs ``(source, target)`` of regions where the source reaches into the target's zone.
 
     A source reaches a target when one of its vertices is inside the target or within
     ``distance`` of its edges (a zone join of the vertices), or one of its edges crosses or
-    comes within ``distance`` of a target edge (tested only for pairs the vertices did not
-    already link, through the tile index).  Distances are Web Mercator units; self pairs are
+    comes within ``distance`` of a target edge.  Distances are Web Mercator units; self pairs are
     left out.
+
+    Edges are compared only for pairs that the vertices did not link, in the tiles that both
+    regions have: those tiles are found first, from tile numbers alone, and then single segments
+    are joined on them.
     """
     tile = tile or choose_tile(distance)
     d = max(float(distance), 1e-9)
-    verts = region_vertices_points(sources)
-    index = prepare_index(targets, d, tile)
     by_vertex = (
-        locate_points(verts, targets, d, tile=tile, keep="zone", index=index)
+        locate_points(region_vertices_points(sources), targets, d, tile=tile, keep="zone")
         .select(F.col("vname").alias("source"), F.col("region").alias("target"))
         .filter(F.col("source") != F.col("target"))
-        .distinct()
-    )
-    index = index.withColumnRenamed("name", "target")
-    e = region_edges(sources).select(
-        F.col("name").alias("source"),
-        F.col("mx1").alias("_ex1"), F.col("my1").alias("_ey1"), F.col("mx2").alias("_ex2"), F.col("my2").alias("_ey2"),
-        F.struct(
-            F.col("mx1").alias("x1"), F.col("my1").alias("y1"),
-            (F.col("mx2") - F.col("mx1")).alias("dx"), (F.col("my2") - F.col("my1")).alias("dy"),
-            ((F.col("mx2") - F.col("mx1")) ** 2 + (F.col("my2") - F.col("my1")) ** 2).alias("l2"),
-        ).alias("_own"),
-    )
-    e = e.select(
-        "*",
-        F.explode(F.sequence(_tile_of(F.least("_ex1", "_ex2") - F.lit(_EPS), tile),
-                             _tile_of(F.greatest("_ex1", "_ex2") + F.lit(_EPS), tile))).alias("tx"),
-    ).select(
-        "*",
-        F.explode(F.sequence(_tile_of(F.least("_ey1", "_ey2") - F.lit(_EPS), tile),
-                             _tile_of(F.greatest("_ey1", "_ey2") + F.lit(_EPS), tile))).alias("ty"),
-    )
-    by_vertex = by_vertex.checkpoint(eager=True)
-    # Only pairs the vertices left unlinked need the segment test.  The candidates are
-    # materialised first: the test reads only join-side columns, so the optimizer would
-    # otherwise evaluate it below the anti-join, for every pair.
-    open_pairs = (
-        e.join(index.select("target", "tx", "ty", "near_edges"), ["tx", "ty"])
-        .filter(F.col("source") != F.col("target"))
-        .join(by_vertex, ["source", "target"], "left_anti")
-        .checkpoint(eager=True)
+        .distinct().checkpoint()
     )
-    by_edge = open_pairs.filter(F.expr(_segseg_sql(d))).select("source", "target").distinct()
-    return by_vertex.unionByName(by_edge).distinct()
+    own = _segments_by_tile(region_edges(sources), tile, 0.0).toDF("source", "tx", "ty", "own")
+    other = _segments_by_tile(region_edges(targets), tile, d).toDF("target", "tx", "ty", "other")
+    shared = own.select("source", "tx", "ty").distinct().join(other.select("target", "tx", "ty").distinct(), ["tx", "ty"])
+    unsettled = shared.where("source <> target").join(by_vertex, ["source", "target"], "left_anti").checkpoint()
+    segments = own.join(unsettled, ["source", "tx", "ty"]).join(other, ["target", "tx", "ty"])
+    by_edge = segments.where(_segments_meet_sql(d)).select("source", "target").distinct()
+    return by_vertex.unionByName(by_edge)
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeatlas.operators.regions import classify_shapes, dissolve_regions
+from chargeatlas.operators.regions import classify_shapes, region_parts
 from chargeatlas.operators.spatial import locate_points
 from chargeatlas.operators.versions import poi_table
 from chargeatlas.plans.maps import located_power
@@ -51,7 +51,7 @@ def district_charging_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     shapes = features.select(F.col("code").alias("name"), "code", "geometry")
     usable = classify_shapes(shapes).where("problem is null").select("code").distinct()
     facts = features.groupBy("code").agg(F.max("label").alias("name"), F.max("population").alias("population"))
-    inside = locate_points(located_power(spark, tables_dir), dissolve_regions(shapes), keep="inside")
+    inside = locate_points(located_power(spark, tables_dir), region_parts(shapes), keep="inside")
     power = inside.groupBy(F.col("region").alias("code")).agg(F.count("*").alias("n_stations"), F.sum("total_power_kw").alias("sum_kw"))
     none = F.lit(0).cast("long")
     found = facts.join(usable, "code").join(power, "code", "left").select(

@@ -1,5 +1,8 @@
+import json
+
 import pytest
 
+from chargeatlas.operators.spatial import locate_points, reach_pairs, regions_named
 from chargeatlas.operators import regions as R
 from chargeatlas.plans import maps_sql as Q
 from chargeatlas.plans import regions as RG
@@ -66,3 +69,24 @@ def test_region_reach_matches_brute_force(spark):
     d = sf_dir("sf0.01")
     assert_same(RG.regions_in_zone(spark, d), d, Q.REGIONS_IN_ZONE_SQL)
     assert_same(RG.region_touch_groups(spark, d), d, Q.REGION_TOUCH_GROUPS_SQL)
+
+
+def _box(west, south, east, north):
+    ring = [[west, south], [east, south], [east, north], [west, north], [west, south]]
+    return json.dumps({"type": "Polygon", "coordinates": [ring]})
+
+
+def test_regions_that_only_cross_reach_each_other(spark):
+    """Two long bars cross with all corners far apart; a third bar lies out of reach of both."""
+    rows = [("across", "a", _box(0, 5, 10, 5.1)), ("up", "b", _box(5, 0, 5.1, 10)), ("away", "c", _box(0, 20, 10, 20.1))]
+    shapes = regions_named(spark.createDataFrame(rows, "name string, code string, geometry string"))
+    pairs = {tuple(r) for r in reach_pairs(shapes, shapes, 1000.0).collect()}
+    assert pairs == {("across", "up"), ("up", "across")}
+
+
+def test_region_of_many_features_keeps_each_polygon_apart(spark):
+    """A repeated geometry under two codes, an overlapping one and a far one are one region, without holes."""
+    rows = [("r", "a", _box(0, 0, 2, 2)), ("r", "b", _box(0, 0, 2, 2)), ("r", "c", _box(1, 1, 3, 3)), ("r", "d", _box(50, 0, 51, 1))]
+    shapes = regions_named(spark.createDataFrame(rows, "name string, code string, geometry string"))
+    points = spark.createDataFrame([(1, 0.5, 0.5), (2, 1.5, 1.5), (3, 2.5, 2.5), (4, 50.5, 0.5), (5, 30.0, 0.5), (6, -1.0, 0.5)], "id int, lon double, lat double")
+    assert sorted(r.id for r in locate_points(points, shapes, keep="inside").collect()) == [1, 2, 3, 4]
