@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 import unicodedata
-import uuid
 from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.session import checkpoint_root, join_path
+from chargeatlas.session import scratch_path, stored
+
+__all__ = ["batch_of", "hashed_sample", "latin_classes", "scratch_path", "stored", "text_sha256", "whole_texts"]
 
 
 def whole_texts(docs: DataFrame) -> DataFrame:
@@ -19,21 +20,6 @@ def whole_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def scratch_path(docs: DataFrame, name: str) -> str:
-    """A new folder for this run under the session's shared checkpoint folder."""
-    return join_path(checkpoint_root(docs.sparkSession), "llm", f"{name}-{uuid.uuid4().hex}")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to shared storage and read back.
-
-    This cuts the lineage, so a lost executor costs a reread and not a recomputation.
-    """
-    path = scratch_path(df, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows of a stored table: those whose ``key`` hashes lowest.
 

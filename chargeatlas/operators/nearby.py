@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.geo import EARTH_RADIUS, great_circle, on_unit_sphere
 from chargeatlas.operators.spatial import connected_groups
+from chargeatlas.session import stored
 
 # The search for the nearest point halves cubes STEP times from one of its LEVELS to the next, down to edges of 12 m.
 STEP, LEVELS = 4, 5
@@ -26,6 +27,8 @@ WHOLE = 2.000001
 SLACK = "* (1 + 1e-9) + 1e-18"
 # Cubes of linked points are cut into SPLIT parts an edge when their boxes don't tell.
 SPLIT = 8
+# Cubes are compared within blocks of 2 ** BLOCK cubes an edge.
+BLOCK = 3
 
 
 def _cube(edge: float) -> Column:
@@ -91,12 +94,29 @@ def nearest_point(points: DataFrame, targets: DataFrame, name: list[str]) -> Dat
 # ---------------------------------------------------------------- groups of neighbours
 
 
-def _pairs(pairs: DataFrame, cubes: DataFrame) -> DataFrame:
-    """``pairs`` of the cubes ``a`` and ``b``, with the squared distances between their boxes at least and at most."""
-    side = lambda s: cubes.select(F.col("cube").alias(s), F.struct(*[c for c in cubes.columns if c != "cube"]).alias(f"box_{s}"))
+def _side(cubes: DataFrame, name: str) -> DataFrame:
+    """``cubes`` as one side of a pair: the cube as ``name``, and all else that is known of it."""
+    return cubes.select(F.col("cube").alias(name), F.struct(*[c for c in cubes.columns if c != "cube"]).alias(f"box_{name}"))
+
+
+def _gaps(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the squared distances between their boxes at least and at most."""
     low = _squared("greatest(box_a.#0 - box_b.#1, box_b.#0 - box_a.#1, 0D)")
     high = _squared("greatest(abs(box_a.#0 - box_b.#1), abs(box_b.#0 - box_a.#1))")
-    return pairs.join(side("a"), "a").join(side("b"), "b").withColumns({"low": F.expr(low), "high": F.expr(high)})
+    return pairs.withColumns({"low": F.expr(low), "high": F.expr(high)})
+
+
+def _cubes_around(cubes: DataFrame) -> DataFrame:
+    """Pairs of cubes at most two apart along each axis, once each.
+
+    Every cube is filed in its own block; the second of a pair also in all blocks that it can be met from.
+    """
+    block = lambda s: "struct(" + ", ".join(f"shiftright(cube.{a} + {n}L, {BLOCK}) AS {a}" for a, n in zip("xyz", s)) + ")"
+    corners = "array_distinct(array(" + ", ".join(map(block, itertools.product((-2, 2), repeat=3))) + "))"
+    first = _side(cubes, "a").withColumn("block", F.expr(block((0, 0, 0)).replace("cube.", "a.")))
+    second = _side(cubes, "b").withColumn("block", F.explode(F.expr(corners.replace("cube.", "b."))))
+    apart = " AND ".join(f"abs(a.{x} - b.{x}) <= 2" for x in "xyz")
+    return first.join(second, "block").where(f"a < b AND {apart}").drop("block")
 
 
 def neighbour_groups(points: DataFrame, name: list[str], reach: float) -> DataFrame:
@@ -108,29 +128,29 @@ def neighbour_groups(points: DataFrame, name: list[str], reach: float) -> DataFr
     """
     limit = 4 * math.sin(min(reach / (2 * EARTH_RADIUS), math.pi / 2)) ** 2
     edge = math.sqrt(limit / 3) * (1 - 1e-9)
-    placed = points.withColumn("p", on_unit_sphere("lon", "lat")).withColumn("cube", _cube(edge)).checkpoint()
-    cubes = placed.groupBy("cube").agg(F.min(F.struct(*name)).alias("first"), *_box()).checkpoint()
-
-    # Cubes more than two apart along an axis are out of reach. Of each pair, the first one looks for the second.
-    steps = [s for s in itertools.product(range(-2, 3), repeat=3) if s > (0, 0, 0)]
-    around = "array(" + ", ".join("struct(" + ", ".join(f"cube.{a} + {n}L AS {a}" for a, n in zip("xyz", s)) + ")" for s in steps) + ")"
-    near = _pairs(cubes.select(F.col("cube").alias("a"), F.explode(F.expr(around)).alias("b")), cubes)
-    near = near.select(F.col("box_a.first").alias("first_a"), F.col("box_b.first").alias("first_b"), "a", "b", "low", "high")
+    placed = points.withColumn("p", on_unit_sphere("lon", "lat")).withColumn("cube", _cube(edge))
+    placed = stored(placed, "placed")
+    cubes = stored(placed.groupBy("cube").agg(F.min(F.struct(*name)).alias("first"), *_box()), "cubes")
+
+    # Cubes more than two apart along an axis are out of reach.
+    near = _gaps(_cubes_around(cubes)).select(F.col("box_a.first").alias("first_a"), F.col("box_b.first").alias("first_b"), "a", "b", "low", "high")
     parts, links = placed.select("p", "cube"), []
     while True:
-        near = near.where(F.col("low") < limit).checkpoint()
+        near = stored(near.where(F.col("low") < limit), "near-cubes")
         # Boxes of some micrometres tell as much as rounding lets them.
         linked = F.col("high") < limit if edge > 1e-12 else F.lit(True)
         links.append(near.where(linked).select(F.col("first_a").alias("a"), F.col("first_b").alias("b")).distinct())
-        unsettled = near.where(~linked).join(links[-1].toDF("first_a", "first_b"), ["first_a", "first_b"], "left_anti").checkpoint()
+        unsettled = stored(near.where(~linked).join(links[-1].toDF("first_a", "first_b"), ["first_a", "first_b"], "left_anti"), "unsettled")
         if unsettled.isEmpty():
             break
         edge /= SPLIT
         asked = unsettled.select(F.explode(F.array("a", "b")).alias("cube")).distinct()
-        parts = parts.join(asked, "cube", "left_semi").select("p", F.col("cube").alias("whole"), _cube(edge).alias("cube")).distinct().checkpoint()
-        inside, boxes = parts.select("whole", "cube").distinct(), parts.groupBy("cube").agg(*_box()).checkpoint()
+        parts = parts.join(asked, "cube", "left_semi").select("p", F.col("cube").alias("whole"), _cube(edge).alias("cube")).distinct()
+        parts = stored(parts, "parts")
+        inside, boxes = parts.select("whole", "cube").distinct(), stored(parts.groupBy("cube").agg(*_box()), "boxes")
         cut = unsettled.select("first_a", "first_b", "a", "b").join(inside.toDF("a", "part_a"), "a").join(inside.toDF("b", "part_b"), "b")
-        near = _pairs(cut.select("first_a", "first_b", F.col("part_a").alias("a"), F.col("part_b").alias("b")), boxes)
+        near = cut.select("first_a", "first_b", F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+        near = _gaps(near.join(_side(boxes, "a"), "a").join(_side(boxes, "b"), "b"))
         near, parts = near.drop("box_a", "box_b"), parts.select("p", "cube")
 
     groups = connected_groups(cubes.select(F.col("first").alias("name")), functools.reduce(DataFrame.unionByName, links))

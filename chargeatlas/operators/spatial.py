@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.geo import lat_from_y, lon_from_x, mercator_x, mercator_y
 from chargeatlas.operators.regions import region_parts
+from chargeatlas.session import stored
 
 # Largest index, in edge entries, that is broadcast to every executor (about 60 bytes each,
 # so about 60 MB); a larger index is joined by shuffling both sides on the tile key.
@@ -386,17 +387,17 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has ``name``; ``links`` has ``a, b`` (either direction), of any type with an order.  Each
     round every node moves to whichever comes first of itself and its neighbours in a hashed order, and
     links are redrawn between the places moved to; so long chains shrink as fast as stars.  Each round
-    is checkpointed, and the loop ends when no link is left.
+    is stored, and the loop ends when no link is left.
     """
     order = lambda c: F.struct(F.xxhash64(c).alias("hash"), F.col(c).alias("name"))
-    edges = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    edges = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     places = nodes.select("name", F.col("name").alias("place")).distinct()
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a")).toDF("place", "other")
         moves = both.groupBy("place").agg(F.min(order("other")).alias("first"))
-        moves = moves.select("place", F.least(order("place"), "first").getField("name").alias("next")).checkpoint()
-        places = places.join(moves, "place", "left").select("name", F.coalesce("next", "place").alias("place")).checkpoint()
+        moves = stored(moves.select("place", F.least(order("place"), "first").getField("name").alias("next")), "moves")
+        places = stored(places.join(moves, "place", "left").select("name", F.coalesce("next", "place").alias("place")), "places")
         edges = edges.join(moves.toDF("a", "next_a"), "a").join(moves.toDF("b", "next_b"), "b").where("next_a <> next_b")
-        edges = edges.select(F.least("next_a", "next_b").alias("a"), F.greatest("next_a", "next_b").alias("b")).distinct().checkpoint()
+        edges = stored(edges.select(F.least("next_a", "next_b").alias("a"), F.greatest("next_a", "next_b").alias("b")).distinct(), "links")
     smallest = places.groupBy("place").agg(F.min("name").alias("group_id"))
     return places.join(smallest, "place").select("name", "group_id")

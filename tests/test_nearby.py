@@ -7,6 +7,7 @@ import pytest
 
 from chargeatlas.operators import versions
 from chargeatlas.operators.nearby import nearest_point, neighbour_groups
+from chargeatlas.operators.spatial import connected_groups
 from chargeatlas.plans import feed, feed_sql, nearby
 from tests.conftest import assert_same, sf_dir
 
@@ -76,6 +77,14 @@ def test_sites_in_crowds_and_chains(spark, reach):
     assert [found[i] for i in range(len(spots))] == sites_by_brute_force(spots, reach)
 
 
+def test_long_chains_leave_a_small_size_estimate(spark):
+    """Spark keeps the estimate on the driver, where its digits must not multiply from round to round."""
+    links = spark.range(600).selectExpr("id AS a", "id + 1 AS b")
+    groups = connected_groups(spark.range(601).toDF("name"), links)
+    assert groups.where("group_id = 0").count() == 601
+    assert int(str(groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**15
+
+
 def test_positions_of_areas(spark, monkeypatch):
     station = {"amenity": "charging_station"}
     rows = [
