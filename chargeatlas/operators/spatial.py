@@ -39,6 +39,8 @@ from chargeatlas.session import stored
 # Largest index, in edge entries, that is broadcast to every executor (about 60 bytes each,
 # so about 60 MB); a larger index is joined by shuffling both sides on the tile key.
 MAX_BROADCAST_EDGE_ENTRIES = 1_000_000
+# Parts an edge that tiles are cut into where every point needs its exact distance to the nearest edge.
+DISTANCE_PARTS = 8
 # Tile side when no buffer distance sets the scale, in Mercator units.
 DEFAULT_TILE = 50_000.0
 # Slack on tile ranges so floating-point rounding can never drop an edge from a tile.
@@ -85,7 +87,29 @@ def _tile_of(v: Column, tile: float) -> Column:
     return F.floor(v / F.lit(tile)).cast("long")
 
 
-def build_edge_index(regions: DataFrame, distance: float, tile: float | None = None) -> DataFrame:
+def split_tiles(index: DataFrame, tile: float, parts: int) -> DataFrame:
+    """Edge lists ``name, tx, ty, ray_edges, near_edges`` of tiles of side ``tile``, cut into ``parts`` times ``parts`` smaller ones.
+
+    Each part keeps only the near edges that can be the nearest one of some point in it, and the ray edges of
+    its own latitudes that reach its column or further east.
+    """
+    side = tile / parts
+    within = lambda c: F.explode(F.sequence(F.col(c) * parts, F.col(c) * parts + parts - 1)).alias(c)
+    small = index.select("name", within("tx"), "ty", "ray_edges", "near_edges").select("name", "tx", within("ty"), "ray_edges", "near_edges")
+    small = small.withColumns({
+        "_mx": (F.col("tx") + 0.5) * side, "_my": (F.col("ty") + 0.5) * side,
+        "_west": lon_from_x(F.col("tx") * side) - 1e-9,
+        "_south": lat_from_y(F.col("ty") * side) - 1e-9, "_north": lat_from_y((F.col("ty") + 1) * side) + 1e-9})
+    ray = "filter(ray_edges, e -> greatest(e.x1, e.x2) >= _west AND greatest(e.y1, e.y2) >= _south AND least(e.y1, e.y2) <= _north)"
+    # A point is at most half a diagonal from the centre, and so are its distances to all edges from the centre's.
+    away = f"transform(near_edges, e -> struct(sqrt({_seg_dist2_sql('_mx', '_my')}) AS away, e AS edge))"
+    reach = f"array_min(all.away) + {side * math.sqrt(2) + 1e-3!r}D"
+    near = (f"get(transform(array({away}), all -> get(transform(array({reach}), reach ->"
+            " transform(filter(all, n -> n.away <= reach), n -> n.edge)), 0)), 0)")
+    return small.select("name", "tx", "ty", F.expr(ray).alias("ray_edges"), F.expr(near).alias("near_edges"))
+
+
+def build_edge_index(regions: DataFrame, distance: float, tile: float | None = None, parts: int = 1) -> DataFrame:
     """Tile index of region polygons ``(name, part, rings)`` for :func:`locate_points`.
 
     One row per region and tile: ``name, tx, ty, ray_edges, near_edges``, the region's zone
@@ -98,6 +122,8 @@ def build_edge_index(regions: DataFrame, distance: float, tile: float | None = N
     * ``center_inside``: the tile centre is strictly inside the region;
     * ``full_zone``: the centre is so close to an edge that every point of the tile is within
       ``distance`` of it.
+
+    With ``parts`` above 1 the tiles are cut by :func:`split_tiles`; the index then has sides of ``tile / parts``.
     """
     tile = tile or choose_tile(distance)
     d = float(distance)
@@ -124,6 +150,8 @@ def build_edge_index(regions: DataFrame, distance: float, tile: float | None = N
     grouped = entries.groupBy("name", "tx", "ty").agg(
         F.collect_list("ray").alias("ray_edges"), F.collect_list("near").alias("near_edges")
     ).repartition(parallelism)
+    if parts > 1:
+        grouped, tile = split_tiles(grouped, tile, parts), tile / parts
     dd = F.lit(d)
     bounds = e.groupBy("name").agg(
         lon_from_x(mercator_x(F.min("west")) - dd).alias("zone_xmin"),
@@ -183,7 +211,7 @@ def index_entries(index: DataFrame) -> int:
 
 
 def prepare_index(regions: DataFrame, distance: float, tile: float | None = None,
-                  limit: int = MAX_BROADCAST_EDGE_ENTRIES) -> DataFrame:
+                  limit: int = MAX_BROADCAST_EDGE_ENTRIES, parts: int = 1) -> DataFrame:
     """The tile index of ``regions``, materialised once and marked for broadcast when small.
 
     The index is written as a reliable checkpoint (in ``spark.checkpoint.dir``): its size is
@@ -193,7 +221,7 @@ def prepare_index(regions: DataFrame, distance: float, tile: float | None = None
     edge lists is far too low to keep it from broadcasting them.
     """
     tile = tile or choose_tile(distance)
-    stable = build_edge_index(regions, distance, tile).checkpoint(eager=True)
+    stable = build_edge_index(regions, distance, tile, parts).checkpoint(eager=True)
     return F.broadcast(stable) if index_entries(stable) <= limit else stable.hint("merge")
 
 
@@ -281,12 +309,14 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
     Points must be located (non-null, non-NaN coordinates).  ``keep_bounds`` adds the
     region's zone envelope ``zone_xmin, zone_ymin, zone_xmax, zone_ymax`` to each pair.
     ``index`` passes an index already prepared by :func:`prepare_index` for the same regions,
-    distance and tile.
+    distance and tile; for ``keep='distance'`` its tiles are cut into ``DISTANCE_PARTS``.
     """
     tile = tile or choose_tile(distance)
     zone = keep in ("zone", "distance") and distance > 0
+    parts = DISTANCE_PARTS if keep == "distance" else 1
     if index is None:
-        index = prepare_index(regions, distance if zone else 0.0, tile)
+        index = prepare_index(regions, distance if zone else 0.0, tile, parts=parts)
+    tile /= parts
     px, py = F.col(lon), F.col(lat)
     pts = points.withColumns({"_mx": mercator_x(px), "_my": mercator_y(py)}).withColumns(
         {"tx": _tile_of(F.col("_mx"), tile), "ty": _tile_of(F.col("_my"), tile)}
@@ -304,8 +334,8 @@ def locate_points(points: DataFrame, regions: DataFrame, distance: float = 0.0,
     )
     with_inside = joined.withColumn("inside", F.when(F.col("clear"), F.col("center_inside")).otherwise(exact))
     if keep == "distance":
-        nearest = F.expr(nearest_edge_sql("_mx", "_my", "near_edges"))
-        out = with_inside.withColumn("edge_distance", F.when(nearest < F.lit(float(distance)), nearest))
+        nearest = f"filter(array({nearest_edge_sql('_mx', '_my', 'near_edges')}), away -> away < {float(distance)!r}D)"
+        out = with_inside.withColumn("edge_distance", F.expr(f"get({nearest}, 0)"))
         out = out.filter(F.col("inside") | F.col("edge_distance").isNotNull())
     elif zone:
         near = F.expr(near_any_sql("_mx", "_my", "near_edges", distance))

@@ -1,5 +1,9 @@
+import math
+import random
+
 import pytest
 
+from chargeatlas.operators import spatial as S
 from chargeatlas.plans import maps as M
 from chargeatlas.plans import maps_sql as Q
 from tests.conftest import assert_same, sf_dir
@@ -60,3 +64,29 @@ def test_mercator_round_trip(spark):
 def test_zone_grows_with_distance(spark):
     rows = sorted(M.zone_counts_by_distance(spark, sf_dir("odd")).collect(), key=lambda r: r.distance)
     assert [r.n for r in rows] == sorted(r.n for r in rows)
+
+
+def test_distances_meet_few_edges(spark):
+    """A made-up round region of 1,500 edges: exact distances, though each tile keeps a small part of the edges."""
+    corners = [(10 + 3 * math.cos(2 * math.pi * i / 1500), 3 * math.sin(2 * math.pi * i / 1500)) for i in range(1500)]
+    ring = [{"x": x, "y": y} for x, y in corners + corners[:1]]
+    regions = spark.createDataFrame([("Round", 1, [ring])], "name string, part long, rings array<array<struct<x:double,y:double>>>")
+    index = S.prepare_index(regions, 200000.0, parts=S.DISTANCE_PARTS)
+    assert index.selectExpr("avg(size(near_edges))").first()[0] < 150
+
+    rng = random.Random(3)
+    spots = [(i, rng.uniform(4, 16), rng.uniform(-6, 6)) for i in range(400)]
+    found = S.locate_points(spark.createDataFrame(spots, "id long, lon double, lat double"), regions, 200000.0, keep="distance")
+    found = {r.id: (r.inside, r.edge_distance) for r in found.collect()}
+    units = lambda lon, lat: (6378137 * math.radians(lon), 6378137 * math.log(math.tan(math.pi / 4 + math.radians(lat) / 2)))
+    line = [units(*c) for c in corners + corners[:1]]
+    for i, lon, lat in spots:
+        x, y = units(lon, lat)
+        nearest = math.inf
+        for (x1, y1), (x2, y2) in zip(line, line[1:]):
+            t = max(0, min(1, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / ((x2 - x1) ** 2 + (y2 - y1) ** 2)))
+            nearest = min(nearest, math.hypot(x - x1 - t * (x2 - x1), y - y1 - t * (y2 - y1)))
+        inside = math.hypot(lon - 10, lat) < 3
+        assert (i in found) == (inside or nearest < 200000)
+        if i in found:
+            assert found[i] == (inside, pytest.approx(nearest, abs=1e-3) if nearest < 200000 else None)
