@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from chargeatlas.llm import repeat_index
@@ -45,3 +46,22 @@ def test_equals_brute_force(spark, monkeypatch, block_bytes):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_groups_of_keys_hold_the_same_text_in_larger_tables():
+    assert repeat_index.group_count(100_000) == 100 * repeat_index.group_count(1_000)
+
+
+def test_bits_of_windows_that_earlier_documents_have(monkeypatch):
+    pick = random.Random(3)
+    texts = [bytes(pick.choice(b"ab") for _ in range(60))]
+    texts += [texts[0][:50] + b"x" * 10, b"y" * 5 + texts[0][:55], texts[0], b"z" * 60]
+    records = np.zeros((len(texts), repeat_index.RECORD), np.uint8)
+    for record, text in zip(records, texts):
+        record[:60], record[repeat_index.WIDTH] = np.frombuffer(text, np.uint8), 11
+    docs = np.array([4, 5, 6, 7, 1])
+    expected = [0, 1, 0b11111100000, 0b11111111111, 0]
+    bits = lambda: (repeat_index.earlier_windows(records, docs) & 0b11111111111).tolist()
+    assert bits() == expected
+    monkeypatch.setattr(repeat_index, "_LETTERS", np.zeros(256, np.uint64))  # all records share a hash
+    assert bits() == expected
